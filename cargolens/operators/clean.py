@@ -60,7 +60,7 @@ def order_margin(df: DataFrame) -> DataFrame:
     return df.withColumn("margin", margin.cast("decimal(18,2)"))
 
 
-def reject_reason() -> Column:
-    """Why a staging row cannot enter the fact, or NULL if it can."""
-    return (F.when(F.col("order_date").isNull(), F.lit("missing_order_date"))
+def reject_reason(order_date_col: str = "order_date") -> Column:
+    """Why a row with a typed order date cannot enter the fact, or NULL if it can."""
+    return (F.when(F.col(order_date_col).isNull(), F.lit("missing_order_date"))
              .when(~F.coalesce(F.col("sales_amount") > 0, F.lit(False)), F.lit("non_positive_sales")))

@@ -25,7 +25,7 @@ def round_ratio_sql(n: str, d: str, factor: int = 1, precision: int = 10) -> str
 
 def cents_sql(money: str) -> str:
     """A 2-decimal money value as an integer count of cents."""
-    return f"CAST({money} * 100 AS HUGEINT)"
+    return f"CAST(({money}) * 100 AS HUGEINT)"
 
 
 def div0_sql(n: str, d: str) -> str:
