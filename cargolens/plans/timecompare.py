@@ -12,24 +12,31 @@ from cargolens.operators.timeintel import (otdr_same_period_last_year, sales_sam
 from cargolens.plans.facts import fact
 from cargolens.plans.sqlparts import div0_sql, with_fact
 
-_YEAR = F.year("period").cast("int").alias("year")
-_MONTH = F.month("period").cast("int").alias("month")
+
+
+def _year():
+    return F.year("period").cast("int").alias("year")
+
+
+def _month():
+    return F.month("period").cast("int").alias("month")
+
 _SALES_COLS = ["total_sales", "sales_sply", "sales_yoy_ratio"]
 
 
 def sales_yoy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     out = sales_same_period_last_year(spark, fact(spark, data_dir), [], "month")
-    return out.select(_YEAR, _MONTH, *_SALES_COLS)
+    return out.select(_year(), _month(), *_SALES_COLS)
 
 
 def sales_yoy_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     out = sales_same_period_last_year(spark, fact(spark, data_dir), [], "quarter")
-    return out.select(_YEAR, F.quarter("period").cast("int").alias("quarter"), *_SALES_COLS)
+    return out.select(_year(), F.quarter("period").cast("int").alias("quarter"), *_SALES_COLS)
 
 
 def sales_yoy_by_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:
     out = sales_same_period_last_year(spark, fact(spark, data_dir), ["carrier_id"], "month")
-    return out.select("carrier_id", _YEAR, _MONTH, *_SALES_COLS)
+    return out.select("carrier_id", _year(), _month(), *_SALES_COLS)
 
 
 def sales_yoy_2025_by_region(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
@@ -39,18 +46,18 @@ def sales_yoy_2025_by_region(spark: SparkSession, data_dir: str, year: int = 202
     never filtered away.
     """
     out = sales_same_period_last_year(spark, fact(spark, data_dir), ["dest_region"], "month")
-    return out.filter(F.year("period") == year).select("dest_region", _MONTH, *_SALES_COLS)
+    return out.filter(F.year("period") == year).select("dest_region", _month(), *_SALES_COLS)
 
 
 def otdr_yoy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     out = otdr_same_period_last_year(spark, fact(spark, data_dir), [], "month")
-    return out.select(_YEAR, _MONTH, "delivered_orders", "on_time_orders", "otdr_ratio",
+    return out.select(_year(), _month(), "delivered_orders", "on_time_orders", "otdr_ratio",
                       "otdr_sply_ratio", "otdr_yoy_delta")
 
 
 def ytd_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     out = year_to_date(spark, fact(spark, data_dir), [], "month")
-    return out.select(_YEAR, _MONTH, "sales_ytd", "margin_ytd")
+    return out.select(_year(), _month(), "sales_ytd", "margin_ytd")
 
 
 def ytd_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

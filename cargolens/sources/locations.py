@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "cargolens.output.dir"
+OUTPUT_DIR_CONF = "spark.cargolens.output.dir"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
