@@ -12,11 +12,12 @@ _MICROS_PER_DAY = 86_400_000_000
 def parse_date_text(text: Column) -> Column:
     """Typed date of `yyyy-MM-dd` text, trimmed; NULL for empty, malformed or impossible text.
 
-    `try_to_date` rejects impossible days such as 2024-02-30; the pattern check
-    rejects shapes the parser would otherwise accept, such as 2024-2-5.
+    The pattern check rejects shapes a date cast would otherwise accept, such
+    as 2024-2-5 or 2024-03; the lenient cast then rejects impossible days such
+    as 2024-02-30.
     """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(DATE_TEXT_PATTERN), F.try_to_date(trimmed, "yyyy-MM-dd"))
+    return F.when(trimmed.rlike(DATE_TEXT_PATTERN), trimmed.try_cast("date"))
 
 
 def utc_date(ts: Column) -> Column:

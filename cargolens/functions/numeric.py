@@ -13,14 +13,27 @@ from pyspark.sql import functions as F
 
 def round_ratio(numer: Column, denom: Column, scale: int = 2, factor: int = 1,
                 precision: int = 10) -> Column:
-    """`factor * numer / denom`, rounded half away from zero to `scale` decimals.
+    """`factor * numer / denom` for integer operands (counts, day sums), rounded half
+    away from zero to `scale` decimals.
 
-    NULL when either side is NULL or the divisor is 0. Operands may be integers
-    or decimals; the result is `decimal(precision, scale)`.
+    Long arithmetic, exact while `factor * 10**scale * numer` fits in a long;
+    ANSI mode raises on overflow instead of returning a wrong value. NULL when
+    either side is NULL or the divisor is 0. Result `decimal(precision, scale)`.
     """
+    n = numer.cast("long") * F.lit(factor * 10**scale)
+    d = denom.cast("long")
+    return _finish(n, d, scale, precision)
+
+
+def round_money_ratio(numer: Column, denom: Column, scale: int = 2, factor: int = 1,
+                      precision: int = 10) -> Column:
+    """Like `round_ratio` for decimal operands, with exact decimal arithmetic."""
     n = numer * F.lit(Decimal(factor * 10**scale))
-    d = denom
-    # round(|x|) = floor((2|n| + |d|) / 2|d|) for x = n / d.
+    return _finish(n, denom, scale, precision)
+
+
+def _finish(n: Column, d: Column, scale: int, precision: int) -> Column:
+    # round(|x|) = floor((2|n| + |d|) / 2|d|) for x = n / d; `div` is exact.
     magnitude = F.call_function("div", F.abs(n) * F.lit(2) + F.abs(d), F.abs(d) * F.lit(2))
     negative = (n < 0) != (d < 0)
     signed = F.when(negative, -magnitude).otherwise(magnitude)

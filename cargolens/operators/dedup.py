@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 
 def _keep_first(df: DataFrame, key: str, *order_cols) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order_cols)
+    # The key's hash leads the partition spec: grouping is unchanged, and the
+    # sort gets a numeric prefix, which ids with a long common prefix lack.
+    w = Window.partitionBy(F.xxhash64(key), key).orderBy(*order_cols)
     return (df.withColumn("_keep_rank", F.row_number().over(w))
               .filter(F.col("_keep_rank") == 1)
               .drop("_keep_rank"))

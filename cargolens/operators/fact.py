@@ -19,6 +19,7 @@ from cargolens.operators.clean import (classify_compliance, default_status, filt
                                        lead_times, normalize_dates, order_margin)
 from cargolens.operators.dedup import dedup_earliest, dedup_first_seen
 from cargolens.operators.sequence import order_positions, trailing_rows_mean
+from cargolens.sources.locations import materialize
 
 MOVING_AVG_ROWS = 30
 
@@ -53,8 +54,13 @@ def carrier_moving_avg(df: DataFrame, rows: int = MOVING_AVG_ROWS) -> DataFrame:
 
 
 def fact_from_kept(kept: DataFrame) -> DataFrame:
-    """Order fact columns from kept, typed staging rows."""
-    derived = derive_order_columns(default_status(kept))
+    """Order fact columns from kept, typed staging rows.
+
+    The kept rows feed four branches (two position offsets, two windows), so
+    they are checkpointed once to reliable storage instead of being
+    deduplicated again in each branch.
+    """
+    derived = materialize(derive_order_columns(default_status(kept)).drop("exported_at"))
     with_seq = customer_order_seq(derived)
     return carrier_moving_avg(with_seq).select(*FACT_COLUMNS)
 

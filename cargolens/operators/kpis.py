@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.measures import delivered_count, is_late, is_on_time
-from cargolens.functions.numeric import money_sum, round_ratio
+from cargolens.functions.numeric import money_sum, round_money_ratio, round_ratio
 from cargolens.operators.enrich import join_carrier
 
 
@@ -81,8 +81,8 @@ def monthly_yoy(summary: DataFrame, lag_rows: int = 12) -> DataFrame:
         "year", "month", F.col("total_sales").alias("sales"),
         F.lag("total_sales", lag_rows).over(by_month).alias("prior_year_sales"),
         "total_margin")
-    growth = F.when(F.col("prior_year_sales") != 0, round_ratio(
-        F.col("sales") - F.col("prior_year_sales"), F.col("prior_year_sales"), factor=100))
+    growth = round_money_ratio(F.col("sales") - F.col("prior_year_sales"),
+                               F.col("prior_year_sales"), factor=100)
     return (lagged.select("year", "month", "sales", "prior_year_sales",
                           growth.alias("yoy_growth_pct"), "total_margin")
                   .orderBy(F.col("year").desc(), F.col("month").desc()))

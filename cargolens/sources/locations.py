@@ -9,8 +9,9 @@ folder gets its own sub-folder, so runs over different inputs never mix.
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.cargolens.output.dir"
 
@@ -55,3 +56,16 @@ def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def checkpoint_path(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{checkpoint_root(spark)}/cargolens/{dataset_tag(data_dir)}/{job}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    Cuts the lineage: later branches read the written table instead of
+    recomputing the plan, and a lost executor re-reads files rather than
+    re-running upstream shuffles. Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/cargolens/tables/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

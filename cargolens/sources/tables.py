@@ -18,9 +18,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files give fewer splits than cores.
+
+    A Parquet file with one row group is read by one task, and everything
+    before the first shuffle would run on that task alone. With many files,
+    as at scale, the scan already has enough splits and nothing changes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw shipment rows; dates stay text until the cleaning step types them."""
-    return read_table(spark, data_dir, "shipment_staging")
+    return spread(read_table(spark, data_dir, "shipment_staging"))
 
 
 def read_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
