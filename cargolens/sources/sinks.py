@@ -26,14 +26,18 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> str
     return path
 
 
+# Marker written for NULL, so that NULL and empty text stay distinct: Spark
+# reads any field equal to the NULL marker as NULL, quoted or not.
+CSV_NULL = "\\N"
+
 # CSV options that keep values exactly: no whitespace trimming, NULL written
-# as an unquoted empty field and empty text as a quoted empty string.
+# as the marker and empty text as a quoted empty string.
 _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": CSV_NULL,
     "emptyValue": '""',
     "quoteAll": "false",
     "escapeQuotes": "true",
@@ -42,7 +46,10 @@ _CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Export `df` as UTF-8 comma-separated files with a header line, replacing old output."""
+    """Export `df` as UTF-8 comma-separated files with a header line, replacing old output.
+
+    NULL is written as `\\N`; text that is exactly `\\N` would read back as NULL.
+    """
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return path
 
