@@ -70,6 +70,18 @@ def build_fact_earliest(staging: DataFrame) -> DataFrame:
     return fact_from_kept(kept_rows_earliest(staging))
 
 
+BASE_FACT_COLUMNS = [c for c in FACT_COLUMNS if c not in ("customer_order_seq", "moving_avg_days")]
+
+
+def build_base_fact(staging: DataFrame) -> DataFrame:
+    """The earliest-route fact without its two window columns.
+
+    Same rows and values; for consumers that need neither the customer order
+    sequence nor the carrier moving average, which skips both windows.
+    """
+    return derive_order_columns(default_status(kept_rows_earliest(staging))).select(*BASE_FACT_COLUMNS)
+
+
 def kept_rows_first_seen(staging: DataFrame) -> DataFrame:
     """Each order's first staging row, kept only if it is valid; dates typed."""
     return filter_valid(normalize_dates(dedup_first_seen(staging)))

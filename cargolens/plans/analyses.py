@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import insights
 from cargolens.plans.dimensions import star
-from cargolens.plans.facts import fact
+from cargolens.plans.facts import base_fact, fact
 from cargolens.plans.sqlparts import PRODUCT_DIM_SQL, div0_sql, with_fact
 
 
 def delay_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each destination region's share of all late orders."""
-    return insights.delay_share(fact(spark, data_dir), ["dest_region"])
+    return insights.delay_share(base_fact(spark, data_dir), ["dest_region"])
 
 
 def sla_target_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's on-time ratio against the 90% target, with the gap and a breach flag."""
-    return insights.sla_target_gap(fact(spark, data_dir), ["carrier_id"])
+    return insights.sla_target_gap(base_fact(spark, data_dir), ["carrier_id"])
 
 
 def category_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,23 +24,23 @@ def category_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reallocation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall on-time ratio if 20% of TRP-01's Costa Norte deliveries had TRP-02's rate there."""
-    return insights.reallocation_impact(fact(spark, data_dir))
+    return insights.reallocation_impact(base_fact(spark, data_dir))
 
 
 def penalty_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.penalty_exposure(fact(spark, data_dir))
+    return insights.penalty_exposure(base_fact(spark, data_dir))
 
 
 def carrier_region_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.carrier_region_scorecard(fact(spark, data_dir))
+    return insights.carrier_region_scorecard(base_fact(spark, data_dir))
 
 
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.customer_lifetime(fact(spark, data_dir))
+    return insights.customer_lifetime(base_fact(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.cohort_retention(fact(spark, data_dir))
+    return insights.cohort_retention(base_fact(spark, data_dir))
 
 
 def repeat_order_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,35 +52,35 @@ def top_products_by_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.top_customers_by_sales(fact(spark, data_dir))
+    return insights.top_customers_by_sales(base_fact(spark, data_dir))
 
 
 def negative_margin_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.negative_margin_orders(fact(spark, data_dir))
+    return insights.negative_margin_orders(base_fact(spark, data_dir))
 
 
 def late_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.late_delay_distribution(fact(spark, data_dir))
+    return insights.late_delay_distribution(base_fact(spark, data_dir))
 
 
 def weekday_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.weekday_profile(fact(spark, data_dir))
+    return insights.weekday_profile(base_fact(spark, data_dir))
 
 
 def cancellation_by_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.cancellation_by_carrier_month(fact(spark, data_dir))
+    return insights.cancellation_by_carrier_month(base_fact(spark, data_dir))
 
 
 def carrier_monthly_otdr_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.carrier_monthly_otdr(fact(spark, data_dir))
+    return insights.carrier_monthly_otdr(base_fact(spark, data_dir))
 
 
 def weekly_otdr_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.weekly_otdr(fact(spark, data_dir))
+    return insights.weekly_otdr(base_fact(spark, data_dir))
 
 
 def margin_bridge_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.margin_bridge(fact(spark, data_dir))
+    return insights.margin_bridge(base_fact(spark, data_dir))
 
 
 _DELIVERED = "count(*) FILTER (WHERE status = 'Entregado')"

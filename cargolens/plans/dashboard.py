@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cargolens.operators.evaluate import evaluate, evaluate_by_status
 from cargolens.plans.dimensions import star
-from cargolens.plans.facts import fact
+from cargolens.plans.facts import base_fact
 from cargolens.plans.sqlparts import (CUSTOMER_DIM_SQL, MEASURES_SQL, PRODUCT_DIM_SQL, div0_sql,
                                       with_fact)
 from cargolens.sources.locations import output_path
@@ -19,20 +19,20 @@ def _year_month(df: DataFrame) -> DataFrame:
 
 def measures_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen measures over the whole order fact."""
-    return evaluate(fact(spark, data_dir))
+    return evaluate(base_fact(spark, data_dir))
 
 
 def measures_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate(fact(spark, data_dir), ["carrier_id"])
+    return evaluate(base_fact(spark, data_dir), ["carrier_id"])
 
 
 def measures_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate(fact(spark, data_dir), ["dest_region"])
+    return evaluate(base_fact(spark, data_dir), ["dest_region"])
 
 
 def measures_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures for every customer; the aggregate combines map-side, so a hot account is cheap."""
-    return evaluate(fact(spark, data_dir), ["customer_id"])
+    return evaluate(base_fact(spark, data_dir), ["customer_id"])
 
 
 def measures_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,24 +44,24 @@ def measures_by_product_category(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def measures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate(_year_month(fact(spark, data_dir)), ["year", "month"])
+    return evaluate(_year_month(base_fact(spark, data_dir)), ["year", "month"])
 
 
 def quarterly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fact(spark, data_dir).withColumns({"year": F.year("order_date").cast("int"),
+    f = base_fact(spark, data_dir).withColumns({"year": F.year("order_date").cast("int"),
                                             "quarter": F.quarter("order_date").cast("int")})
     return evaluate(f, ["year", "quarter"])
 
 
 def measures_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures per stored status; status-filtered measures ignore the status slice."""
-    return evaluate_by_status(fact(spark, data_dir))
+    return evaluate_by_status(base_fact(spark, data_dir))
 
 
 def kpi_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measures per order month, carrier and destination region, written as the
     dashboard table, replacing the previous refresh."""
-    table = evaluate(_year_month(fact(spark, data_dir)), ["year", "month", "carrier_id", "dest_region"])
+    table = evaluate(_year_month(base_fact(spark, data_dir)), ["year", "month", "carrier_id", "dest_region"])
     path = write_table(table, output_path(spark, data_dir, "kpi_dashboard"))
     return read_written(spark, path)
 

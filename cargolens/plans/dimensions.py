@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators.dims import build_dim_carrier, build_dim_customer, build_dim_product
 from cargolens.operators.enrich import enrich_star, promise_from_sla, region_from_customer
-from cargolens.plans.facts import fact
+from cargolens.plans.facts import base_fact
 from cargolens.plans.sqlparts import CUSTOMER_DIM_SQL, PRODUCT_DIM_SQL, with_fact
 from cargolens.sources.tables import (read_carrier_master, read_customer_master,
                                       read_product_master)
@@ -27,7 +27,7 @@ def dim_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer, product, carrier and calendar attributes."""
-    return enrich_star(fact(spark, data_dir), dim_customer(spark, data_dir),
+    return enrich_star(base_fact(spark, data_dir), dim_customer(spark, data_dir),
                        dim_product(spark, data_dir), dim_carrier(spark, data_dir))
 
 
@@ -37,12 +37,12 @@ def star_enriched_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_promise_from_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's promised date derived from its carrier's SLA, beside the stored promise."""
-    return promise_from_sla(fact(spark, data_dir), dim_carrier(spark, data_dir))
+    return promise_from_sla(base_fact(spark, data_dir), dim_carrier(spark, data_dir))
 
 
 def dest_region_from_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's customer home region beside the destination region it carries."""
-    return region_from_customer(fact(spark, data_dir), dim_customer(spark, data_dir))
+    return region_from_customer(base_fact(spark, data_dir), dim_customer(spark, data_dir))
 
 
 DIM_CUSTOMER_BUILD_SQL = CUSTOMER_DIM_SQL

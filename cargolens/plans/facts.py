@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens import schema
-from cargolens.operators.fact import build_fact_earliest, build_fact_first_seen
+from cargolens.operators.fact import build_base_fact, build_fact_earliest, build_fact_first_seen
 from cargolens.plans.sqlparts import FACT_EARLIEST_SQL, FACT_FIRST_SEEN_SQL
 from cargolens.sources.locations import output_path
 from cargolens.sources.sinks import read_written, write_table
@@ -18,6 +18,11 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_fact_earliest(read_staging(spark, data_dir))
 
 
+def base_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest-route fact without the customer sequence and moving average."""
+    return build_base_fact(read_staging(spark, data_dir))
+
+
 def fact_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_fact_first_seen(read_staging(spark, data_dir))
 

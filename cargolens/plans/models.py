@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import models
 from cargolens.plans.dimensions import star
-from cargolens.plans.facts import fact
+from cargolens.plans.facts import base_fact
 
 
 def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,4 +19,4 @@ def delivery_days_forecast_model(spark: SparkSession, data_dir: str) -> DataFram
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per carrier for the six months after the data ends."""
-    return models.monthly_sales_forecast(fact(spark, data_dir))
+    return models.monthly_sales_forecast(base_fact(spark, data_dir))

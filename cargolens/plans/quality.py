@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cargolens.operators import quality
 from cargolens.operators.fact import kept_rows_earliest, kept_rows_first_seen
 from cargolens.plans.dimensions import dim_carrier, dim_customer
-from cargolens.plans.facts import fact
+from cargolens.plans.facts import base_fact
 from cargolens.plans.sqlparts import (CUSTOMER_DIM_SQL, FACT_EARLIEST_SQL, TYPED_STAGING_SQL,
                                       parsed_date_sql, with_fact)
 from cargolens.sources.locations import output_path
@@ -31,7 +31,7 @@ def duplicate_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.orphan_references(fact(spark, data_dir), read_customer_master(spark, data_dir),
+    return quality.orphan_references(base_fact(spark, data_dir), read_customer_master(spark, data_dir),
                                      read_product_master(spark, data_dir),
                                      read_carrier_master(spark, data_dir))
 
@@ -41,11 +41,11 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sla_promise_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.promise_mismatch(fact(spark, data_dir), dim_carrier(spark, data_dir))
+    return quality.promise_mismatch(base_fact(spark, data_dir), dim_carrier(spark, data_dir))
 
 
 def region_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.region_mismatch(fact(spark, data_dir), dim_customer(spark, data_dir))
+    return quality.region_mismatch(base_fact(spark, data_dir), dim_customer(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cargolens.operators.timeintel import (otdr_same_period_last_year, sales_same_period_last_year,
                                            year_to_date)
-from cargolens.plans.facts import fact
+from cargolens.plans.facts import base_fact
 from cargolens.plans.sqlparts import div0_sql, with_fact
 
 
@@ -25,17 +25,17 @@ _SALES_COLS = ["total_sales", "sales_sply", "sales_yoy_ratio"]
 
 
 def sales_yoy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = sales_same_period_last_year(spark, fact(spark, data_dir), [], "month")
+    out = sales_same_period_last_year(spark, base_fact(spark, data_dir), [], "month")
     return out.select(_year(), _month(), *_SALES_COLS)
 
 
 def sales_yoy_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = sales_same_period_last_year(spark, fact(spark, data_dir), [], "quarter")
+    out = sales_same_period_last_year(spark, base_fact(spark, data_dir), [], "quarter")
     return out.select(_year(), F.quarter("period").cast("int").alias("quarter"), *_SALES_COLS)
 
 
 def sales_yoy_by_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = sales_same_period_last_year(spark, fact(spark, data_dir), ["carrier_id"], "month")
+    out = sales_same_period_last_year(spark, base_fact(spark, data_dir), ["carrier_id"], "month")
     return out.select("carrier_id", _year(), _month(), *_SALES_COLS)
 
 
@@ -45,23 +45,23 @@ def sales_yoy_2025_by_region(spark: SparkSession, data_dir: str, year: int = 202
     The year filter is applied after the comparison, so prior-year values are
     never filtered away.
     """
-    out = sales_same_period_last_year(spark, fact(spark, data_dir), ["dest_region"], "month")
+    out = sales_same_period_last_year(spark, base_fact(spark, data_dir), ["dest_region"], "month")
     return out.filter(F.year("period") == year).select("dest_region", _month(), *_SALES_COLS)
 
 
 def otdr_yoy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = otdr_same_period_last_year(spark, fact(spark, data_dir), [], "month")
+    out = otdr_same_period_last_year(spark, base_fact(spark, data_dir), [], "month")
     return out.select(_year(), _month(), "delivered_orders", "on_time_orders", "otdr_ratio",
                       "otdr_sply_ratio", "otdr_yoy_delta")
 
 
 def ytd_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = year_to_date(spark, fact(spark, data_dir), [], "month")
+    out = year_to_date(spark, base_fact(spark, data_dir), [], "month")
     return out.select(_year(), _month(), "sales_ytd", "margin_ytd")
 
 
 def ytd_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = year_to_date(spark, fact(spark, data_dir), [], "day")
+    out = year_to_date(spark, base_fact(spark, data_dir), [], "day")
     return out.select(F.col("period").alias("date"), "sales_ytd", "margin_ytd")
 
 

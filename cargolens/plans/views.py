@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cargolens.operators.kpis import carrier_kpis, monthly_summary, monthly_yoy, region_bottlenecks
 from cargolens.operators.sequence import trailing_days_mean
-from cargolens.plans.facts import fact
+from cargolens.plans.facts import base_fact
 from cargolens.plans.sqlparts import round_ratio_sql, with_fact, cents_sql
 from cargolens.sources.tables import read_carrier_master
 
@@ -25,29 +25,29 @@ def register_kpi_views(spark: SparkSession, fact_df: DataFrame, carriers: DataFr
 
 def carrier_kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier name: order, delivered, on-time and late counts, OTDR %, lead times, margin."""
-    register_kpi_views(spark, fact(spark, data_dir), read_carrier_master(spark, data_dir))
+    register_kpi_views(spark, base_fact(spark, data_dir), read_carrier_master(spark, data_dir))
     return spark.table(CARRIER_KPI_VIEW_NAME)
 
 
 def region_bottleneck_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per destination region and carrier name: volume, lead time, delay %, freight; worst first."""
-    register_kpi_views(spark, fact(spark, data_dir), read_carrier_master(spark, data_dir))
+    register_kpi_views(spark, base_fact(spark, data_dir), read_carrier_master(spark, data_dir))
     return spark.table(REGION_BOTTLENECK_VIEW_NAME)
 
 
 def monthly_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order year and month with orders: total sales, total margin and order count."""
-    return monthly_summary(fact(spark, data_dir))
+    return monthly_summary(base_fact(spark, data_dir))
 
 
 def monthly_yoy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's sales beside the sales twelve monthly rows earlier, growth %, margin."""
-    return monthly_yoy(monthly_summary(fact(spark, data_dir)))
+    return monthly_yoy(monthly_summary(base_fact(spark, data_dir)))
 
 
 def carrier_moving_avg_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar-true 30-day mean of delivery days per carrier, beside each order."""
-    f = fact(spark, data_dir).filter(F.col("order_date").isNotNull())
+    f = base_fact(spark, data_dir).filter(F.col("order_date").isNotNull())
     daily = trailing_days_mean(f, ["carrier_id"], "order_date", "actual_days", "moving_avg_30d")
     keys = ["carrier_id", "order_date"]
     cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"d.{k}")) for k in keys]
