@@ -1,6 +1,6 @@
 """Evaluate the dashboard measures for any slice of the order fact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.measures import MEASURE_NAMES, cancelled_count, dashboard_measures
@@ -22,24 +22,19 @@ def evaluate_by_status(df: DataFrame) -> DataFrame:
 
     Delivered, on-time and late counts and the on-time ratio come from all of
     `df` and repeat on every row; the cancellation ratio divides all cancelled
-    rows by the slice's row count. The totals are one scalar subquery over
-    the per-status rows, so the fact is aggregated once.
+    rows by the slice's row count. The totals are summed over the per-status
+    rows with a window: it runs on one row per distinct status, after the
+    aggregate, so the fact is aggregated once.
     """
     per_status = df.groupBy("status").agg(
         *dashboard_measures(), cancelled_count().alias("_cancelled"))
-    totals = per_status.select(F.struct(
-        F.sum("delivered_orders").alias("delivered"),
-        F.sum("on_time_orders").alias("on_time"),
-        F.sum("late_orders").alias("late"),
-        F.sum("_cancelled").alias("cancelled"),
-    )).scalar()
-    delivered = totals.getField("delivered").cast("long")
-    on_time = totals.getField("on_time").cast("long")
+    whole = Window.partitionBy()
+    delivered = F.sum("delivered_orders").over(whole)
+    on_time = F.sum("on_time_orders").over(whole)
     return per_status.withColumns({
-        "delivered_orders": F.coalesce(delivered, F.lit(0)),
-        "on_time_orders": F.coalesce(on_time, F.lit(0)),
-        "late_orders": F.coalesce(totals.getField("late").cast("long"), F.lit(0)),
+        "delivered_orders": delivered,
+        "on_time_orders": on_time,
+        "late_orders": F.sum("late_orders").over(whole),
         "otdr_ratio": div0(on_time, delivered),
-        "cancellation_ratio": div0(totals.getField("cancelled"), F.col("total_orders")),
+        "cancellation_ratio": div0(F.sum("_cancelled").over(whole), F.col("total_orders")),
     }).select("status", *MEASURE_NAMES)
-

@@ -1,7 +1,8 @@
 """Business analyses over the order fact: shares, targets, scorecards, rankings, cohorts.
 
-Each is an aggregate with map-side combine on its grouping keys. Totals over
-the whole fact are scalar subqueries, never a window without a partition.
+Each is an aggregate with map-side combine on its grouping keys. A total
+over the whole fact is a scalar subquery, or, where the aggregate has only
+a few rows (one per region), a window over those aggregated rows.
 Top-k lists keep the limit that is their feature and rank with a group
 limit that Spark applies before the shuffle.
 """
@@ -24,10 +25,14 @@ def _otdr() -> F.Column:
 
 
 def delay_share(fact: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Each group's late orders (any status) and its share of all late orders."""
+    """Each group's late orders (any status) and its share of all late orders.
+
+    The total is a window over the aggregated rows, one per group value, so
+    the fact is aggregated once.
+    """
     by = by or ["dest_region"]
     per = fact.groupBy(*by).agg(late_count().alias("late_orders"))
-    total = per.select(F.sum("late_orders")).scalar()
+    total = F.sum("late_orders").over(Window.partitionBy())
     return per.withColumn("late_share", div0(F.col("late_orders"), total))
 
 
