@@ -55,7 +55,15 @@ def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def checkpoint_path(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{checkpoint_root(spark)}/cargolens/{dataset_tag(data_dir)}/{job}"
+    """Checkpoint folder of a streaming job that writes under this session's output root.
+
+    A checkpoint records which input batches reached the job's output, so it
+    is keyed by that output as well as by the input: a session writing
+    elsewhere starts its own checkpoint instead of resuming one whose output
+    it cannot see.
+    """
+    sink = hashlib.sha1(output_root(spark).encode("utf-8")).hexdigest()[:10]
+    return f"{checkpoint_root(spark)}/cargolens/{dataset_tag(data_dir)}/{sink}/{job}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -69,3 +69,17 @@ def test_restarted_streams_match_batch_results(spark, sf_small, scratch_dir, arr
     kpis = jobs.read_current(spark, tables["carrier_kpis_test"])
     assert spark_rows(kpis) == spark_rows(carrier_kpis(want, carriers))
     assert spark_rows(spark.table("global_temp.carrier_kpis_test")) == spark_rows(kpis)
+
+
+def test_checkpoint_follows_the_output(spark, sf_small):
+    """A session writing to another output root never resumes a checkpoint it cannot see."""
+    from cargolens.sources.locations import OUTPUT_DIR_CONF, checkpoint_path
+    before = spark.conf.get(OUTPUT_DIR_CONF)
+    try:
+        first = checkpoint_path(spark, sf_small, "job")
+        spark.conf.set(OUTPUT_DIR_CONF, before + "-elsewhere")
+        second = checkpoint_path(spark, sf_small, "job")
+    finally:
+        spark.conf.set(OUTPUT_DIR_CONF, before)
+    assert first != second
+    assert checkpoint_path(spark, sf_small, "job") == first
