@@ -68,3 +68,17 @@ def test_quarantine_and_valid_rows_partition_the_input(spark, sf_small):
     assert valid.count() + rejected.count() == staging.count()
     assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {
         "missing_order_date", "non_positive_sales"}
+
+
+def test_star_reads_back_what_was_written(spark, odd_dir, scratch_dir):
+    import os
+    from cargolens.plans import dimensions, storage
+    from compare import spark_rows
+    star_dir = os.path.join(scratch_dir, "star_roundtrip")
+    storage.write_star(spark, odd_dir, star_dir)
+    star = storage.read_star(spark, star_dir)
+    assert set(star) == set(storage.STAR_TABLES)
+    assert star["fact"].schema == schema.FACT_FIRST_SEEN
+    assert spark_rows(star["fact"]) == spark_rows(facts.fact_first_seen(spark, odd_dir))
+    assert spark_rows(star["customers"]) == spark_rows(dimensions.dim_customer(spark, odd_dir))
+    assert star["calendar"].count() == star["calendar"].select("date").distinct().count()
