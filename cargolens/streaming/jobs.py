@@ -7,9 +7,8 @@ so a stopped and restarted job resumes after the last one.
 
 * `append_staging` uses Spark's file sink, whose commit log makes each batch
   appear exactly once.
-* `first_seen_stream` keeps each order id's first row with a stateful
-  operator (`applyInPandasWithState`), so seen ids live in the checkpointed
-  state store and each batch costs only its own rows.
+* `first_seen_stream` merges each batch's first row per order into the
+  fact when the order was not seen in an earlier batch (insert-if-new).
 * `merge_fact_stream` merges each batch into a versioned kept-rows table and
   recomputes the fact from it. Merging keeps the earliest row, which is
   idempotent, and each batch writes its own version folder, so a batch
@@ -17,16 +16,15 @@ so a stopped and restarted job resumes after the last one.
 * `export_day_counts` counts rows per export day with a lateness watermark.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from cargolens import schema
 from cargolens.operators.clean import filter_valid, normalize_dates
-from cargolens.operators.dedup import dedup_earliest
+from cargolens.operators.dedup import dedup_earliest, dedup_first_seen
 from cargolens.operators.fact import FIRST_SEEN_COLUMNS, derive_order_columns, fact_from_kept
 from cargolens.sources.locations import checkpoint_path, output_path
 from cargolens.streaming.sources import staging_stream
@@ -47,33 +45,59 @@ def append_staging(spark: SparkSession, data_dir: str, store: str, checkpoint: s
     return spark.read.schema(schema.STAGING).parquet(store)
 
 
-# First-seen deduplication as a stateful operator: the state of an order id is
-# the ingest_seq of its first row; later rows of a seen order are discarded.
-_SEEN_STATE = "first_seq long"
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+_BATCH = T.StructField("batch_id", T.LongType())
+_SEEN_SCHEMA = T.StructType(schema.STAGING.fields + [_BATCH])
+_FIRST_SEEN_STORED = T.StructType(schema.FACT_FIRST_SEEN.fields + [_BATCH])
+
+
+def _write_batch_partition(df: DataFrame, path: str) -> None:
+    # Dynamic overwrite replaces only this batch's partition, so a batch
+    # replayed after a failure rewrites its own rows and nothing else.
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("batch_id").parquet(path))
 
 
 def first_seen_stream(spark: SparkSession, data_dir: str, store: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Each order's first staging row as it arrives, then the first-seen validity rule.
 
-    Kept rows are appended to the fact table at `store`.
+    An insert-if-new merge per micro-batch, all of it in Spark SQL: the
+    batch's first row per order (lowest ingest_seq), minus the orders seen in
+    earlier batches, is the batch's new orders. Their first rows go to a
+    seen-orders table, valid or not (an order whose first row is invalid
+    stays lost); the valid ones, with lead times, compliance and margin,
+    are appended to the fact table at `store`. Both tables are partitioned
+    by batch id, and a batch reads only the seen ids of earlier batches, so a
+    replayed batch finds the same new orders. The anti-join reads one column
+    of the seen table. NULL order ids form one order, as in the batch route.
     """
-    def keep_first_seen(key: tuple, batches: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-        # Defined here so it is shipped to the Python workers by value.
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.loc[[rows["ingest_seq"].idxmin()]]
-        state.update((int(first["ingest_seq"].iloc[0]),))
-        yield first
+    fact_table, seen_table = f"{store}/fact", f"{store}/seen"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        firsts = dedup_first_seen(batch.select(*STAGING_COLUMNS))
+        if _exists(session, seen_table):
+            seen = (session.read.schema(_SEEN_SCHEMA).parquet(seen_table)
+                           .filter(F.col("batch_id") < batch_id)
+                           .select(F.col("order_id").alias("_seen_id")))
+            firsts = firsts.join(seen, firsts["order_id"].eqNullSafe(seen["_seen_id"]), "left_anti")
+        _write_batch_partition(firsts.withColumn("batch_id", F.lit(batch_id).cast("long")), seen_table)
+        new = (session.read.schema(_SEEN_SCHEMA).parquet(seen_table).filter(F.col("batch_id") == batch_id)
+                      .select(*STAGING_COLUMNS))
+        kept = derive_order_columns(filter_valid(normalize_dates(new))).select(*FIRST_SEEN_COLUMNS)
+        _write_batch_partition(kept.withColumn("batch_id", F.lit(batch_id).cast("long")), fact_table)
 
     stream = staging_stream(spark, data_dir, max_files_per_trigger)
-    firsts = stream.groupBy("order_id").applyInPandasWithState(
-        keep_first_seen, schema.STAGING, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
-    kept = derive_order_columns(filter_valid(normalize_dates(firsts))).select(*FIRST_SEEN_COLUMNS)
-    _run(kept.writeStream.format("parquet").option("path", store).outputMode("append"), checkpoint)
-    return spark.read.schema(schema.FACT_FIRST_SEEN).parquet(store)
+    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    if not _exists(spark, fact_table):
+        return spark.createDataFrame([], schema.FACT_FIRST_SEEN)
+    return spark.read.schema(_FIRST_SEEN_STORED).parquet(fact_table).select(*FIRST_SEEN_COLUMNS)
 
 
 def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:

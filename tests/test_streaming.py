@@ -83,3 +83,20 @@ def test_checkpoint_follows_the_output(spark, sf_small):
         spark.conf.set(OUTPUT_DIR_CONF, before)
     assert first != second
     assert checkpoint_path(spark, sf_small, "job") == first
+
+
+def test_first_seen_stream_with_null_and_repeated_orders_across_batches(spark, odd_dir, scratch_dir):
+    """NULL order ids and resent orders spread over three batches keep only their first row."""
+    folder = os.path.join(scratch_dir, "odd_arriving")
+    staging = os.path.join(folder, "shipment_staging.parquet")
+    os.makedirs(staging)
+    table = pq.read_table(os.path.join(odd_dir, "shipment_staging.parquet")).sort_by("ingest_seq")
+    step = -(-table.num_rows // 3)
+    for i in range(3):
+        path = os.path.join(staging, f"part-{i:05d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = os.path.join(scratch_dir, "odd_streams")
+    first = jobs.first_seen_stream(spark, folder, f"{out}/first", f"{out}/ck_first",
+                                   max_files_per_trigger=1)
+    assert spark_rows(first) == spark_rows(build_fact_first_seen(read_staging(spark, odd_dir)))
