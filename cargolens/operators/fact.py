@@ -46,9 +46,13 @@ def customer_order_seq(df: DataFrame) -> DataFrame:
         .withColumn("customer_order_seq", F.col("customer_order_seq").cast("int"))
 
 
-def carrier_moving_avg(df: DataFrame, rows: int = MOVING_AVG_ROWS) -> DataFrame:
-    """Mean delivery days over each carrier's last `rows` orders by (order date, order id)."""
-    with_pos = order_positions(df, ["carrier_id"], pos_col="_carrier_pos")
+def carrier_moving_avg(df: DataFrame, rows: int = MOVING_AVG_ROWS,
+                       counts_from: DataFrame | None = None) -> DataFrame:
+    """Mean delivery days over each carrier's last `rows` orders by (order date, order id).
+
+    `counts_from`: the same orders under a cheaper plan, for the daily counts.
+    """
+    with_pos = order_positions(df, ["carrier_id"], pos_col="_carrier_pos", counts_from=counts_from)
     return trailing_rows_mean(with_pos, ["carrier_id"], "_carrier_pos", "actual_days",
                               "moving_avg_days", rows=rows).drop("_carrier_pos")
 
@@ -62,7 +66,7 @@ def fact_from_kept(kept: DataFrame) -> DataFrame:
     """
     derived = materialize(derive_order_columns(default_status(kept)).drop("exported_at"))
     with_seq = customer_order_seq(derived)
-    return carrier_moving_avg(with_seq).select(*FACT_COLUMNS)
+    return carrier_moving_avg(with_seq, counts_from=derived).select(*FACT_COLUMNS)
 
 
 def build_fact_earliest(staging: DataFrame) -> DataFrame:
