@@ -100,3 +100,38 @@ def test_first_seen_stream_with_null_and_repeated_orders_across_batches(spark, o
     first = jobs.first_seen_stream(spark, folder, f"{out}/first", f"{out}/ck_first",
                                    max_files_per_trigger=1)
     assert spark_rows(first) == spark_rows(build_fact_first_seen(read_staging(spark, odd_dir)))
+
+
+def test_batch_replayed_after_lost_commit_writes_no_duplicates(spark, sf_small, scratch_dir):
+    """A batch whose output was written but whose commit was lost runs again on restart."""
+    folder = os.path.join(scratch_dir, "replayed")
+    staging = os.path.join(folder, "shipment_staging.parquet")
+    os.makedirs(staging)
+    table = pq.read_table(os.path.join(sf_small, "shipment_staging.parquet")).sort_by("ingest_seq")
+    step = -(-table.num_rows // 2)
+    for i in range(2):
+        path = os.path.join(staging, f"part-{i:05d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = os.path.join(scratch_dir, "replayed_streams")
+
+    def run():
+        first = jobs.first_seen_stream(spark, folder, f"{out}/first", f"{out}/ck_first",
+                                       max_files_per_trigger=1)
+        tables = jobs.merge_fact_stream(spark, folder, f"{out}/merge", f"{out}/ck_merge",
+                                        max_files_per_trigger=1)
+        return first, jobs.read_current(spark, tables["fact"])
+
+    run()
+    for ck in ("ck_first", "ck_merge"):
+        commits = os.path.join(out, ck, "commits")
+        for name in ("1", ".1.crc"):
+            if os.path.exists(os.path.join(commits, name)):
+                os.remove(os.path.join(commits, name))
+    first, fact = run()
+    for ck in ("ck_first", "ck_merge"):
+        assert os.path.exists(os.path.join(out, ck, "commits", "1"))
+    staging_df = read_staging(spark, sf_small)
+    assert spark_rows(first) == spark_rows(build_fact_first_seen(staging_df))
+    want = build_fact_earliest(staging_df)
+    assert spark_rows(fact.select(*want.columns)) == spark_rows(want)
