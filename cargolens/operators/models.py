@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cargolens import labels
 from cargolens.functions.numeric import money_sum
+from cargolens.sources.locations import materialize
 
 CUTOFF = datetime.date(2026, 1, 1)
 
@@ -62,8 +63,15 @@ def _feature_stages() -> list:
     return [*indexers, encoder, assembler]
 
 
+# Columns the models read: key, split date, labels and features.
+MODEL_COLUMNS = ["order_id", "order_date", "compliance", "actual_days", *CATEGORICAL, *NUMERIC]
+
+
 def _split(star: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, DataFrame]:
-    feats = order_time_features(star)
+    # Fitting passes over the rows many times (indexers, every solver
+    # iteration, scoring); the feature rows are written once, so no pass
+    # rebuilds the star behind them.
+    feats = materialize(order_time_features(star).select(*MODEL_COLUMNS))
     train = feats.filter((F.col("order_date") < F.lit(cutoff)))
     score = feats.filter(F.col("order_date") >= F.lit(cutoff))
     return train, score
@@ -75,7 +83,9 @@ def late_risk_scores(star: DataFrame, cutoff: datetime.date = CUTOFF) -> DataFra
     Trained on earlier orders with a delivery date; label 1 when late.
     """
     train, score = _split(star, cutoff)
-    labelled = train.filter(F.col("delivery_date").isNotNull()).withColumn(
+    # A fact row always has an order date, so delivery days are set exactly
+    # when the delivery date is.
+    labelled = train.filter(F.col("actual_days").isNotNull()).withColumn(
         "label", (F.col("compliance") == F.lit(labels.LATE)).cast("double"))
     model = Pipeline(stages=[*_feature_stages(),
                              LogisticRegression(maxIter=100, regParam=0.001,
