@@ -133,12 +133,29 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
 
 def repeat_order_share(fact: DataFrame) -> DataFrame:
-    """Monthly share of orders placed by customers who ordered before."""
-    repeat = F.col("customer_id").isNotNull() & (F.col("customer_order_seq") > 1)
-    agg = fact.groupBy(F.year("order_date").cast("int").alias("year"),
-                       F.month("order_date").cast("int").alias("month")).agg(
-        count_rows().alias("total_orders"), F.count_if(repeat).alias("repeat_orders"))
-    return agg.withColumn("repeat_share", div0(F.col("repeat_orders"), F.col("total_orders")))
+    """Monthly share of orders placed by customers who ordered before.
+
+    An order is a repeat when it is not its customer's first in the order
+    sequence. Each known customer has exactly one first order, dated on
+    the customer's first order day, so a month's repeat orders are its
+    orders with a known customer minus the customers whose first order
+    falls in that month. Two aggregates with map-side combine replace the
+    ordered window over each customer's orders, so a customer with a tenth
+    of all orders costs no more than any other.
+    """
+    def month_of(col: str) -> list:
+        return [F.year(col).cast("int").alias("year"), F.month(col).cast("int").alias("month")]
+
+    known = F.col("customer_id").isNotNull()
+    per_month = fact.groupBy(*month_of("order_date")).agg(
+        count_rows().alias("total_orders"), F.count_if(known).alias("_known_orders"))
+    firsts = (fact.filter(known).groupBy("customer_id").agg(F.min("order_date").alias("_first_date"))
+                  .groupBy(*month_of("_first_date")).agg(count_rows().alias("_first_orders")))
+    keys = [per_month[c].eqNullSafe(firsts[c]) for c in ("year", "month")]
+    joined = per_month.join(firsts, keys, "left")
+    repeat = (F.col("_known_orders") - F.coalesce(F.col("_first_orders"), F.lit(0))).alias("repeat_orders")
+    return joined.select(per_month["year"], per_month["month"], "total_orders", repeat) \
+        .withColumn("repeat_share", div0(F.col("repeat_orders"), F.col("total_orders")))
 
 
 def top_products_by_margin(star: DataFrame, k: int = 10) -> DataFrame:

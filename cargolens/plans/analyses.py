@@ -44,7 +44,7 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_order_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.repeat_order_share(fact(spark, data_dir))
+    return insights.repeat_order_share(base_fact(spark, data_dir))
 
 
 def top_products_by_margin(spark: SparkSession, data_dir: str) -> DataFrame:
