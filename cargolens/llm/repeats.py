@@ -18,13 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cargolens.llm.keyfilter import bitmap_of, may_hold
 from cargolens.llm.words import cover, find_words, mix, text_slices, window_hashes
 from cargolens.sources.locations import materialize
 
 WINDOW = 20
 SEED = 8
-#: Bits of the filter that spares most unrepeated seeds the shuffle; the comparison itself is exact.
-FILTER_BITS = 1 << 27
 _LEAST = -(1 << 63)
 
 
@@ -61,16 +60,6 @@ def _seeds(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "seed bigint, n bigint")
 
 
-def _filter_of(seeds: DataFrame) -> np.ndarray:
-    """A bitmap of FILTER_BITS bits in which every given seed has its bit set."""
-    slot = F.pmod("seed", F.lit(FILTER_BITS))
-    words = (seeds.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toPandas())
-    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return bitmap
-
-
 def _windows(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
     """First place in each document of every window whose seed may be repeated."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
@@ -81,8 +70,7 @@ def _windows(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
             for texts in text_slices(batch.column("text")):
                 words = find_words(texts)
                 starts, windows, seeds = seeded_windows(texts.span_hashes(words.start, words.end), words.row)
-                slot = (seeds.view(np.int64) % FILTER_BITS)
-                maybe = (shared.value[slot >> 6] >> (slot & 63) & 1).astype(bool)
+                maybe = may_hold(shared.value, seeds.view(np.int64))
                 starts, windows, seeds = starts[maybe], windows[maybe], seeds[maybe]
                 rows = words.row[starts]
                 once = np.unique(mix(windows ^ mix(rows.astype(np.uint64))), return_index=True)[1]
@@ -101,7 +89,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     only is left to the caller, who has the text.
     """
     repeated = materialize(_seeds(docs).groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed"))
-    windows = materialize(_windows(docs, _filter_of(repeated)).join(repeated, "seed", "left_semi").drop("seed"))
+    windows = materialize(_windows(docs, bitmap_of(repeated, "seed")).join(repeated, "seed", "left_semi").drop("seed"))
     firsts = materialize(windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                          .where("first < last").drop("last"))
     return (windows.join(firsts, "window").where("doc > first")
