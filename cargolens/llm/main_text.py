@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cargolens.llm.html_blocks import Block, page_blocks
 from cargolens.llm.mincut import label
+from cargolens.llm.sampling import hashed_sample
 
 FIT_PAGES = 2_000
 PLACE_COST = 4.0
@@ -39,7 +40,7 @@ def shape(block: Block) -> list[float]:
 
 def fit_shapes(pages: DataFrame, fit_pages: int = FIT_PAGES) -> np.ndarray:
     """Weights of a logistic classifier of block shapes; both classes weigh the same."""
-    sample = pages.where("html IS NOT NULL").orderBy(F.xxhash64("page_id", "url"), "page_id").limit(fit_pages)
+    sample = hashed_sample(pages.where("html IS NOT NULL"), ["page_id", "url"], fit_pages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
