@@ -10,9 +10,9 @@ def bitmap_of(keys: DataFrame, column: str) -> np.ndarray:
     """A bitmap of BITS bits (16 MB, whatever the number of keys) in which every key has its bit set."""
     slot = F.pmod(column, F.lit(BITS))
     words = (keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toPandas())
+             .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toArrow())
     bitmap = np.zeros(BITS // 64, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return bitmap
 
 
