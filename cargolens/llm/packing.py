@@ -133,21 +133,24 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, targets: dict[str, floa
         targets.get(s, t / max(sum(totals), 1)) for s, t in zip([*largest, None], totals)]
     mixture = Mixture.of(totals, shares, size, packet)
     earlier = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select("source", "part", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
+    # Written first, so that the join knows how small it is.
+    starts = materialize(sums.select("source", "part", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            queues, places, lengths = (batch.column(c).to_numpy(zero_copy_only=False)
-                                       for c in ("queue", "place", "n_tokens"))
-            ids = [np.frombuffer(b, "<u4") for b in batch.column("ids").to_pylist()]
-            for rows, start, length, number, offset in mixture.pieces(queues, places, lengths):
-                crc = [zlib.crc32(ids[r][s:s + n]) for r, s, n in zip(rows.tolist(), start.tolist(), length.tolist())]
-                at = pa.array(rows)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(at), pa.array(start), pa.array(length), pa.array(crc, pa.int64()),
-                     batch.column("n_tokens").take(at), pa.array(number), pa.array(offset),
-                     batch.column("source").take(at)],
-                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"])
+        for whole in batches:
+            for first in range(0, whole.num_rows, 1000):
+                yield from place(whole.slice(first, 1000))
+
+    def place(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        queues, places, lengths = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("queue", "place", "n_tokens"))
+        ids = [np.frombuffer(b.as_buffer(), "<u4") for b in batch.column("ids")]
+        for rows, start, length, number, offset in mixture.pieces(queues, places, lengths):
+            crc = [zlib.crc32(ids[r][s:s + n]) for r, s, n in zip(rows.tolist(), start.tolist(), length.tolist())]
+            at = pa.array(rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(at), pa.array(start), pa.array(length), pa.array(crc, pa.int64()),
+                 batch.column("n_tokens").take(at), pa.array(number), pa.array(offset), batch.column("source").take(at)],
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"])
     return (ids.join(starts, ["source", "part"])
             .select("doc_id", "source", "queue", (F.col("place") + F.col("before")).alias("place"), "n_tokens", "ids")
             .mapInArrow(run, PIECES_SCHEMA))
