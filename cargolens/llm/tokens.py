@@ -11,6 +11,7 @@ encoded whole.
 import re
 from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from cargolens.llm.words import TextSlice, find_words, text_slices
 _TIED = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<[|]")
 _WHITE = " \t\n\r\x0b\x0c"
 _TAIL = ".,;:!?#$%&*"
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 800_000
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -68,7 +69,9 @@ class WordEncoder:
         """Ids of a word with the white space before it; None if it may be tied to its neighbours."""
         word = piece.lstrip(_WHITE).lower() if self.lowers else piece
         core = word.rstrip(_TAIL)
-        if (core[1:] if core[:1] == " " else core).isalpha() and (not self.lowers or word.isascii()):
+        # Lower case of a capital sigma depends on its neighbours, and other forms are composed first.
+        simple = not self.lowers or word.isascii() or is_normalized("NFC", piece) and "\u03a3" not in piece
+        if simple and (core[1:] if core[:1] == " " else core).isalpha():
             ids = self._model_ids(core)
             return ids + self._model_ids(word[len(core):]) if len(core) < len(word) else ids
         return None if _TIED.search(piece) else self.whole([piece])[0]
