@@ -50,16 +50,14 @@ def _attach(spine: DataFrame, values: DataFrame, keys: list[str], shift_months:
             rename: dict[str, str] | None = None) -> DataFrame:
     """Left-join period values onto the spine, NULL-safe on the slice keys.
 
-    With `shift_months`, each value lands on the period that many months later.
+    With `shift_months`, each period gets the value of the period that many
+    months earlier; 29 February looks back to 28 February.
     """
     rename = rename or {}
-    vals = values
-    if shift_months:
-        vals = vals.withColumn("period", F.add_months(F.col("period"), shift_months))
-    value_cols = [c for c in vals.columns if c not in keys and c != "period"]
-    vals = vals.select(*keys, "period", *[F.col(c).alias(rename.get(c, c)) for c in value_cols])
+    value_cols = [c for c in values.columns if c not in keys and c != "period"]
+    vals = values.select(*keys, "period", *[F.col(c).alias(rename.get(c, c)) for c in value_cols])
     cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"v.{k}")) for k in keys] + \
-        [F.col("s.period") == F.col("v.period")]
+        [F.add_months(F.col("s.period"), -shift_months) == F.col("v.period")]
     out_cols = [rename.get(c, c) for c in value_cols]
     return spine.alias("s").join(vals.alias("v"), cond, "left") \
         .select("s.*", *[F.col(f"v.{c}") for c in out_cols])

@@ -37,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None:
         root = spark.sparkContext.getCheckpointDir()
     if root is None:
+        if not spark.sparkContext.master.startswith("local") and _conf(spark, OUTPUT_DIR_CONF) is None:
+            raise RuntimeError("Intermediate tables need a folder that all executors share: set spark.checkpoint.dir")
         root = output_root(spark) + "/_checkpoints"
     return root.rstrip("/")
 

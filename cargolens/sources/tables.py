@@ -1,7 +1,8 @@
 """Declared-schema scans of the shipment source tables.
 
-Each table is one Parquet dataset `<data_dir>/<name>.parquet`. The schema is
-declared, so a column stored with another type fails the read. Column
+Each table is one Parquet dataset `<data_dir>/<name>.parquet`. The stored
+columns are compared with the declared ones first, since a Parquet reader
+would widen a narrower type and fill a missing column with NULL. Column
 selection and filters applied later reach the Parquet scan through Catalyst.
 """
 
@@ -15,25 +16,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schema.TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when its files give fewer splits than cores.
-
-    A Parquet file with one row group is read by one task, and everything
-    before the first shuffle would run on that task alone. With many files,
-    as at scale, the scan already has enough splits and nothing changes.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """The table as declared; raises TypeError if a declared column is missing or stored with another type."""
+    declared = schema.TABLES[name]
+    stored = spark.read.parquet(table_path(data_dir, name))
+    types = dict(stored.dtypes)
+    wrong = [f"{f.name} is {types.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+             for f in declared if types.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise TypeError(f"{name}: {'; '.join(wrong)}")
+    return stored.select(*declared.names)
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw shipment rows; dates stay text until the cleaning step types them."""
-    return spread(read_table(spark, data_dir, "shipment_staging"))
+    return read_table(spark, data_dir, "shipment_staging")
 
 
 def read_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
