@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WINDOW_STEP = np.uint64(0xD6E8FEB86659FD93)
 _BYTES = np.arange(256, dtype=np.uint8)
