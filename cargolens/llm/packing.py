@@ -109,6 +109,8 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
                     [some.column("doc_id"), some.column("source"), pa.array([part] * len(ids), pa.int32()),
                      pa.array(places, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "source", "part", "place", "n_tokens", "ids"])
+            # Workers stay alive beside the JVM, so Arrow's free memory goes back after every batch.
+            pa.default_memory_pool().release_unused()
     return (docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
                         F.col("text").cast("string")).mapInArrow(run, IDS_SCHEMA))
 

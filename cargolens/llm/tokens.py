@@ -22,7 +22,7 @@ from cargolens.llm.words import TextSlice, find_words, text_slices
 _TIED = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<[|]")
 _WHITE = " \t\n\r\x0b\x0c"
 _TAIL = ".,;:!?#$%&*"
-CACHE_PIECES = 400_000
+CACHE_PIECES = 250_000
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -108,7 +108,7 @@ class WordEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a NULL text is empty and has none."""
-        for texts in text_slices(column, 1 << 21):
+        for texts in text_slices(column, 1 << 19):
             yield from self._slice_ids(texts)
 
 

@@ -31,7 +31,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64, kept between calls."""
     if len(_powers[0]) < n:
-        size = max(n, 2 * SLICE_BYTES)
+        size = max(n, SLICE_BYTES + 1)
         for k, base in enumerate((int(_STEP), pow(int(_STEP), -1, 1 << 64))):
             column = np.full(size, np.uint64(base))
             column[0] = 1
