@@ -12,6 +12,9 @@ IN_TRANSIT = "En Ruta"
 # Status given to a kept order whose status is missing.
 UNKNOWN = "Desconocido"
 
+# Customer segment of wholesale buyers.
+WHOLESALE = "Mayorista"
+
 # Delivery compliance classes of an order.
 ON_TIME = "A Tiempo"
 LATE = "Atrasado"

@@ -40,6 +40,17 @@ def build_dim_calendar(spark: SparkSession, start: datetime.date = CALENDAR_STAR
     return days.select("date", *[c.alias(n) for n, c in calendar_attributes(F.col("date")).items()])
 
 
+def build_calendar_of_periods(periods: DataFrame) -> DataFrame:
+    """One row per day that lies in any period (first_day to last_day, both included).
+
+    Overlapping periods give a day once, gaps stay gaps, and a period that ends
+    before it starts gives none.
+    """
+    days = periods.where("first_day <= last_day").select(
+        F.explode(F.sequence("first_day", "last_day", F.expr("INTERVAL 1 DAY"))).alias("date")).distinct()
+    return days.select("date", *[c.alias(n) for n, c in calendar_attributes(F.col("date")).items()])
+
+
 def in_calendar(date_col, start: datetime.date = CALENDAR_START,
                 end: datetime.date = CALENDAR_END):
     """The date lies within the calendar, so a calendar join would find it."""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolens.functions.measures import MEASURE_NAMES, cancelled_count, dashboard_measures
+from cargolens.functions.measures import (MEASURE_NAMES, cancelled_count, dashboard_measures,
+                                           delay_days, late_count)
 from cargolens.functions.numeric import div0
 
 
@@ -38,3 +39,24 @@ def evaluate_by_status(df: DataFrame) -> DataFrame:
         "otdr_ratio": div0(on_time, delivered),
         "cancellation_ratio": div0(F.sum("_cancelled").over(whole), F.col("total_orders")),
     }).select("status", *MEASURE_NAMES)
+
+
+def evaluate_by_compliance(df: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """Measures per compliance class, where a measure's own compliance condition replaces the slice's.
+
+    On-time and late counts and the mean delay come from all of `df` and repeat
+    on every row; the on-time ratio divides by the slice's deliveries and may
+    exceed 1. Filter `df` first: such a filter holds for every measure.
+    `measures` names those to return, all by default.
+    """
+    per_class = df.groupBy("compliance").agg(
+        *dashboard_measures(), late_count().alias("_late"), F.sum(delay_days()).alias("_delay"))
+    whole = Window.partitionBy()
+    on_time = F.sum("on_time_orders").over(whole)
+    late_rows = F.sum("_late").over(whole)
+    return per_class.withColumns({
+        "on_time_orders": on_time,
+        "late_orders": F.sum("late_orders").over(whole),
+        "otdr_ratio": div0(on_time, F.col("delivered_orders")),
+        "avg_delay_days": F.when(late_rows > 0, F.sum("_delay").over(whole) / late_rows).cast("double"),
+    }).select("compliance", *(measures or MEASURE_NAMES))

@@ -254,3 +254,27 @@ def margin_bridge(fact: DataFrame) -> DataFrame:
     gap = (F.coalesce(F.col("total_sales"), z) - F.coalesce(F.col("total_product_cost"), z)
            - F.coalesce(F.col("total_logistics_cost"), z) - F.coalesce(F.col("operating_margin"), z))
     return agg.withColumn("unexplained_gap", gap.cast("decimal(38,2)"))
+
+
+def reallocation_scenarios(fact: DataFrame, carriers: DataFrame, share: float = 0.20) -> DataFrame:
+    """`reallocation_impact` for every region and ordered pair of its carriers, best first by `scenario_rank`.
+
+    The fact is reduced to one row per region and carrier; pairs are made of
+    those rows only.
+    """
+    lanes = fact.groupBy("dest_region", "carrier_id").agg(
+        F.count_if(is_delivered()).alias("delivered"), F.count_if(is_delivered() & is_on_time()).alias("on_time"))
+    whole = Window.partitionBy()
+    lanes = (lanes.withColumns({"all_delivered": F.sum("delivered").over(whole), "all_on_time": F.sum("on_time").over(whole)})
+             .where("delivered > 0 AND dest_region IS NOT NULL").join(carriers, "carrier_id", "left_semi")
+             .withColumn("otdr", div0(F.col("on_time"), F.col("delivered"))))
+    src = lanes.select(F.col("dest_region").alias("region"), F.col("carrier_id").alias("src"), F.col("delivered").alias("src_delivered"),
+                       F.col("otdr").alias("src_otdr"), "all_delivered", "all_on_time")
+    dst = lanes.select(F.col("dest_region").alias("region"), F.col("carrier_id").alias("dst"), F.col("otdr").alias("dst_otdr"))
+    moved = F.col("all_on_time") + F.lit(share) * F.col("src_delivered") * (F.col("dst_otdr") - F.col("src_otdr"))
+    pairs = src.join(dst, "region").where("src <> dst").select(
+        "region", "src", "dst", "src_delivered", "src_otdr", "dst_otdr",
+        div0(F.col("all_on_time"), F.col("all_delivered")).alias("current_otdr"),
+        div0(moved, F.col("all_delivered")).alias("projected_otdr"))
+    best_first = Window.orderBy(F.desc("projected_otdr"), "region", "src", "dst")
+    return pairs.withColumn("scenario_rank", F.row_number().over(best_first))

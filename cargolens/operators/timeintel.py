@@ -124,3 +124,21 @@ def year_to_date(spark: SparkSession, fact: DataFrame, slice_cols: list[str], gr
     return filled.select(*slice_cols, "period",
                          F.sum("_sales").over(running).cast("decimal(38,2)").alias("sales_ytd"),
                          F.sum("_margin").over(running).cast("decimal(38,2)").alias("margin_ytd"))
+
+
+def same_day_last_year(spark: SparkSession, fact: DataFrame, start: datetime.date = CALENDAR_START,
+                       end: datetime.date = CALENDAR_END) -> DataFrame:
+    """Sales and on-time ratio of every calendar day beside those of the same day a year earlier.
+
+    29 February compares with 28 February, so no day compares with a 29
+    February. Ratios and growth are 0 where their divisor is missing or 0.
+    """
+    daily = _aggregate(fact, [], "day", [money_sum("sales_amount").alias("total_sales"), div0(
+        delivered_on_time_count(), delivered_count()).alias("otdr_ratio")], start, end)
+    days = _attach(period_spine(spark, fact, [], "day", start, end), daily, [])
+    both = _attach(days, daily, [], shift_months=12,
+                   rename={"total_sales": "sales_sply", "otdr_ratio": "otdr_sply_ratio"})
+    otdr, sply = (F.coalesce(c, F.lit(0.0)) for c in ("otdr_ratio", "otdr_sply_ratio"))
+    growth = div0(F.coalesce("total_sales", F.lit(0)) - F.col("sales_sply"), F.col("sales_sply"))
+    return both.select(F.col("period").alias("date"), "total_sales", "sales_sply", growth.alias("sales_yoy_ratio"),
+                       otdr.alias("otdr_ratio"), sply.alias("otdr_sply_ratio"), (otdr - sply).alias("otdr_yoy_delta"))

@@ -1,11 +1,17 @@
 """Business analyses: delay shares, SLA targets, profitability, rankings, cohorts, profiles."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargolens.operators import insights
-from cargolens.plans.dimensions import star
+from cargolens.operators.backlog import backlog_by_day
+from cargolens.operators.homes import customer_displacement, home_regions
+from cargolens.plans.dimensions import dim_customer, star
 from cargolens.plans.facts import base_fact, fact
 from cargolens.plans.sqlparts import PRODUCT_DIM_SQL, div0_sql, with_fact
+from cargolens.sources.locations import materialize, output_path
+from cargolens.sources.sinks import write_table
+from cargolens.sources.tables import read_carrier_master, read_table
 
 
 def delay_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +33,29 @@ def reallocation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.reallocation_impact(base_fact(spark, data_dir))
 
 
+def carrier_reallocation_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall on-time ratio if 20% of any carrier's deliveries into a region went to another one."""
+    return insights.reallocation_scenarios(base_fact(spark, data_dir), read_carrier_master(spark, data_dir))
+
+
+def carrier_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and overdue orders per carrier at the end of every calendar day."""
+    return backlog_by_day(spark, base_fact(spark, data_dir))
+
+
+def customer_region_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, how many customers have most orders sent outside their home region.
+
+    Those customers are written as the table `displaced_customers`.
+    """
+    homes = home_regions(dim_customer(spark, data_dir), read_table(spark, data_dir, "customer_moves"))
+    found = materialize(customer_displacement(base_fact(spark, data_dir), homes))
+    write_table(found.where("displaced").drop("displaced"), output_path(spark, data_dir, "displaced_customers"))
+    displaced = F.count_if("displaced")
+    return found.groupBy("segment").agg(F.count("*").alias("customers"), displaced.alias("displaced_customers"),
+                                        (displaced / F.count("*")).alias("displaced_ratio"))
+
+
 def penalty_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.penalty_exposure(base_fact(spark, data_dir))
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.operators.evaluate import evaluate, evaluate_by_status
+from cargolens import labels
+from cargolens.operators.evaluate import evaluate, evaluate_by_compliance, evaluate_by_status
 from cargolens.plans.dimensions import star
 from cargolens.plans.facts import base_fact
 from cargolens.plans.sqlparts import (CUSTOMER_DIM_SQL, MEASURES_SQL, PRODUCT_DIM_SQL, div0_sql,
                                       with_fact)
 from cargolens.sources.locations import output_path
 from cargolens.sources.sinks import read_written, write_table
+from cargolens.sources.tables import read_customer_master
 
 
 def _year_month(df: DataFrame) -> DataFrame:
@@ -58,6 +60,18 @@ def measures_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_by_status(base_fact(spark, data_dir))
 
 
+def wholesale_2025_by_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen measures of wholesale customers' 2025 orders per compliance class.
+
+    The filter on year and segment always holds, while a measure's own
+    compliance condition replaces the slice.
+    """
+    wholesale = read_customer_master(spark, data_dir).where(F.col("segment") == labels.WHOLESALE)
+    orders = base_fact(spark, data_dir).where(F.year("order_date") == 2025).join(wholesale, "customer_id", "left_semi")
+    return evaluate_by_compliance(orders, ["total_orders", "delivered_orders", "on_time_orders", "late_orders",
+                                           "otdr_ratio", "total_sales", "avg_delay_days"])
+
+
 def kpi_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measures per order month, carrier and destination region, written as the
     dashboard table, replacing the previous refresh."""

@@ -7,6 +7,7 @@ default): every period is a row, and orders dated outside it are ignored.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolens.operators import timeintel
 from cargolens.operators.timeintel import (otdr_same_period_last_year, sales_same_period_last_year,
                                            year_to_date)
 from cargolens.plans.facts import base_fact
@@ -55,6 +56,11 @@ def otdr_yoy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
                       "otdr_sply_ratio", "otdr_yoy_delta")
 
 
+def same_day_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calendar day's sales and on-time ratio against the same day a year earlier."""
+    return timeintel.same_day_last_year(spark, base_fact(spark, data_dir))
+
+
 def ytd_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     out = year_to_date(spark, base_fact(spark, data_dir), [], "month")
     return out.select(_year(), _month(), "sales_ytd", "margin_ytd")

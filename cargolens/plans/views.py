@@ -7,10 +7,13 @@ temporary views, so SQL users can query them by name.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolens import schema
 from cargolens.operators.kpis import carrier_kpis, monthly_summary, monthly_yoy, region_bottlenecks
 from cargolens.operators.sequence import trailing_days_mean
-from cargolens.plans.facts import base_fact
+from cargolens.plans.facts import base_fact, fact
 from cargolens.plans.sqlparts import round_ratio_sql, with_fact, cents_sql
+from cargolens.sources.locations import output_path
+from cargolens.sources.sinks import read_written, write_table
 from cargolens.sources.tables import read_carrier_master
 
 CARRIER_KPI_VIEW_NAME = "carrier_kpi_view"
@@ -35,6 +38,24 @@ def region_bottleneck_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(REGION_BOTTLENECK_VIEW_NAME)
 
 
+def kpi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact and the carriers, publish both KPI views over the stored tables, and join the views.
+
+    Queries on the views read the stored tables, never staging. Storing the
+    fact again publishes the views anew.
+    """
+    stored = read_written(spark, write_table(fact(spark, data_dir), output_path(spark, data_dir, "kpi_fact")), schema.FACT)
+    carriers = read_written(spark, write_table(read_carrier_master(spark, data_dir), output_path(spark, data_dir, "kpi_carriers")),
+                            schema.CARRIER_MASTER)
+    register_kpi_views(spark, stored, carriers)
+    overall = spark.table(CARRIER_KPI_VIEW_NAME).select(
+        "carrier_name", F.col("total_orders").alias("carrier_orders"), F.col("otdr_pct").alias("carrier_otdr_pct"),
+        F.col("avg_actual_days").alias("carrier_avg_days"))
+    return spark.table(REGION_BOTTLENECK_VIEW_NAME).join(overall, "carrier_name").select(
+        "dest_region", "carrier_name", "total_orders", "avg_actual_days", "delay_pct", "total_shipping_cost",
+        "carrier_orders", "carrier_otdr_pct", "carrier_avg_days")
+
+
 def monthly_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order year and month with orders: total sales, total margin and order count."""
     return monthly_summary(base_fact(spark, data_dir))

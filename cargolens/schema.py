@@ -55,6 +55,19 @@ CARRIER_MASTER = _struct(
     ("sla_days", _INT),
 )
 
+CUSTOMER_MOVES = _struct(
+    ("move_id", _LONG),
+    ("customer_id", _STR),
+    ("region", _STR),
+    ("moved_on", _DATE),
+)
+
+REPORTING_YEARS = _struct(
+    ("period_id", _STR),
+    ("first_day", _DATE),
+    ("last_day", _DATE),
+)
+
 CALENDAR = _struct(
     ("date", _DATE),
     ("year", _INT),
@@ -113,6 +126,8 @@ TABLES = {
     "customer_master": CUSTOMER_MASTER,
     "product_master": PRODUCT_MASTER,
     "carrier_master": CARRIER_MASTER,
+    "customer_moves": CUSTOMER_MOVES,
+    "reporting_years": REPORTING_YEARS,
 }
 
 
