@@ -105,8 +105,11 @@ def delivery_days_forecast(star: DataFrame, cutoff: datetime.date = CUTOFF) -> D
     return scored.select("order_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"))
 
 
-def monthly_sales_forecast(fact: DataFrame, by: str = "carrier_id", horizon: int = 6) -> DataFrame:
-    """Sales per group for the `horizon` months after the last month with orders.
+def monthly_sales_forecast(fact: DataFrame, by: str = "carrier_id", horizon: int = 6, stray_days: int = 4) -> DataFrame:
+    """Sales per group for the `horizon` months after the data ends.
+
+    Corrections may move an order a few days past the end, so a month whose
+    orders all lie in its first `stray_days` days has not begun yet.
 
     Seasonal forecast with trend: the same month a year earlier, scaled by
     the group's last twelve months over the twelve before them (1 when the
@@ -114,7 +117,8 @@ def monthly_sales_forecast(fact: DataFrame, by: str = "carrier_id", horizon: int
     """
     monthly = fact.groupBy(by, F.trunc("order_date", "month").alias("period")).agg(
         money_sum("sales_amount").alias("sales"))
-    last = fact.select(F.max(F.trunc("order_date", "month"))).scalar()
+    last = fact.select(F.trunc(F.date_sub(F.max("order_date"), stray_days), "month")).scalar()
+    monthly = monthly.where(F.col("period") <= last)
     recent = F.col("period") > F.add_months(last, -12)
     before = (F.col("period") <= F.add_months(last, -12)) & (F.col("period") > F.add_months(last, -24))
     trend = monthly.groupBy(by).agg(

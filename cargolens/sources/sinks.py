@@ -1,6 +1,7 @@
 """Table sinks: whole-table replacement, partition replacement, CSV export."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -41,16 +42,31 @@ _CSV_OPTIONS = {
     "emptyValue": '""',
     "quoteAll": "false",
     "escapeQuotes": "true",
+    "escape": '"',
     "dateFormat": "yyyy-MM-dd",
 }
 
 
+# How text writes a backslash and line breaks, so that a row stays on one line
+# and no text equals the NULL marker. Read back in reverse order.
+_ESCAPES = [("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _replace_in_text(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    def replaced(name: str) -> Column:
+        text = F.col(name)
+        for old, new in pairs:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text.alias(name)
+    return df.select(*[replaced(name) if kind == "string" else name for name, kind in df.dtypes])
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Export `df` as UTF-8 comma-separated files with a header line, replacing old output.
 
-    NULL is written as `\\N`; text that is exactly `\\N` would read back as NULL.
+    NULL is written as `\\N`; in text, a backslash becomes `\\s` and line breaks `\\n` and `\\r`.
     """
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    _replace_in_text(df, _ESCAPES).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return path
 
 
@@ -59,4 +75,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     opts = dict(_CSV_OPTIONS)
     opts["emptyValue"] = ""
     opts["mode"] = "FAILFAST"
-    return spark.read.schema(schema).options(**opts).csv(path)
+    stored = spark.read.schema(schema).options(**opts).csv(path)
+    return _replace_in_text(stored, [(new, old) for old, new in reversed(_ESCAPES)])

@@ -153,6 +153,10 @@ def merge_fact_stream(spark: SparkSession, data_dir: str, root: str, checkpoint:
 
     stream = staging_stream(spark, data_dir, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    # A restart without new rows runs no batch, and the views of the last session are gone.
+    for name in publish:
+        if _latest_version(spark, tables[name]) is not None:
+            read_current(spark, tables[name]).createOrReplaceGlobalTempView(name)
     return tables
 
 

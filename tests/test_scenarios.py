@@ -2,13 +2,17 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from cargolens.operators.backlog import backlog_by_day
 from cargolens.operators.dims import build_calendar_of_periods
 from cargolens.operators.evaluate import evaluate_by_compliance
 from cargolens.operators.homes import customer_displacement, home_regions
 from cargolens.operators.insights import reallocation_impact, reallocation_scenarios
+from cargolens.operators.models import monthly_sales_forecast
 from cargolens.operators.timeintel import same_day_last_year
 from cargolens.plans import views
+from cargolens.sources.sinks import read_csv, write_csv
 
 DAY = datetime.date
 ORDER = "carrier_id string, order_date date, promised_date date, delivery_date date, status string"
@@ -88,3 +92,18 @@ def test_views_read_the_stored_fact(spark, sf_small):
     for r in per_region:
         sums[r.carrier_name, r.carrier_orders] = sums.get((r.carrier_name, r.carrier_orders), 0) + r.total_orders
     assert sums and all(total == n for (_, total), n in sums.items())
+
+
+def test_csv_keeps_line_breaks_and_markers(spark, scratch_dir):
+    texts = ["a\nb", "a\r\nb", "\\N", "\\n", "\\", "\\s", 'say "x", y', '"', "\\\"", "", None, " pad ", "a\\,b"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    back = read_csv(spark, write_csv(rows, f"{scratch_dir}/texts"), rows.schema)
+    assert [r.text for r in back.orderBy("id").collect()] == texts
+
+
+def test_stray_orders_do_not_shift_the_forecast(spark):
+    orders = [("A", DAY(2024 + m // 12, m % 12 + 1, 28), 100) for m in range(24)] + [("A", DAY(2026, 1, 3), 7)]
+    fact = spark.createDataFrame(orders, "carrier_id string, order_date date, sales int").select(
+        "carrier_id", "order_date", F.col("sales").cast("decimal(18,2)").alias("sales_amount"))
+    found = monthly_sales_forecast(fact).orderBy("year", "month").collect()
+    assert [(r.year, r.month, r.forecast_sales) for r in found] == [(2026, m, 100.0) for m in range(1, 7)]
