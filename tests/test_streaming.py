@@ -12,6 +12,7 @@ import pytest
 
 from cargolens.operators.fact import build_fact_earliest, build_fact_first_seen
 from cargolens.operators.kpis import carrier_kpis
+from cargolens.plans import streams
 from cargolens.sources.tables import read_carrier_master, read_staging
 from cargolens.streaming import jobs
 from compare import spark_rows
@@ -135,3 +136,10 @@ def test_batch_replayed_after_lost_commit_writes_no_duplicates(spark, sf_small,
     assert spark_rows(first) == spark_rows(build_fact_first_seen(staging_df))
     want = build_fact_earliest(staging_df)
     assert spark_rows(fact.select(*want.columns)) == spark_rows(want)
+
+
+def test_carrier_view_is_published_after_a_restart(spark, sf_small):
+    before = streams.streaming_carrier_kpis(spark, sf_small).count()
+    spark.catalog.dropGlobalTempView("streaming_carrier_kpis")
+    streams.streaming_carrier_kpis(spark, sf_small)
+    assert spark.table("global_temp.streaming_carrier_kpis").count() == before > 0
