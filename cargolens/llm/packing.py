@@ -25,12 +25,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from cargolens.llm.tokens import encoder
+from cargolens.llm.tokens import arrow_rows, encoder, forget_encoders
 from cargolens.sources.locations import materialize
 
 SIZE = 2048
 PACKET = 256
 MAX_QUEUES = 64
+BATCH_ROWS = 1024
 END_ID = 1
 _PARTS = 1024
 IDS_SCHEMA = "doc_id bigint, source string, part int, place bigint, n_tokens bigint, ids binary"
@@ -109,8 +110,6 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
                     [some.column("doc_id"), some.column("source"), pa.array([part] * len(ids), pa.int32()),
                      pa.array(places, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "source", "part", "place", "n_tokens", "ids"])
-            # Workers stay alive beside the JVM, so Arrow's free memory goes back after every batch.
-            pa.default_memory_pool().release_unused()
     return (docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
                         F.col("text").cast("string")).mapInArrow(run, IDS_SCHEMA))
 
@@ -122,7 +121,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, targets: dict[str, floa
     targets: wanted share of each source's tokens; sources not named, and all
     by default, weigh as much as the tokens they hold.
     """
-    ids = materialize(token_ids(docs, tokenizer_path))
+    with arrow_rows(docs.sparkSession, BATCH_ROWS):
+        ids = materialize(token_ids(docs, tokenizer_path))
     sums = ids.groupBy("source", "part").agg(F.sum("n_tokens").alias("tokens"))
     largest = [r.source for r in sums.groupBy("source").agg(F.sum("tokens").alias("tokens"))
                .orderBy(F.desc("tokens"), "source").limit(MAX_QUEUES - 1).collect()]
@@ -139,6 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, targets: dict[str, floa
     starts = materialize(sums.select("source", "part", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for whole in batches:
             for first in range(0, whole.num_rows, 1000):
                 yield from place(whole.slice(first, 1000))

@@ -11,13 +11,15 @@ encoded whole.
 import re
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cargolens.llm.words import TextSlice, find_words, text_slices
+from cargolens.llm.words import TextSlice, find_words, give_back_memory, text_slices
 
 _TIED = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<[|]")
 _WHITE = " \t\n\r\x0b\x0c"
@@ -117,3 +119,22 @@ def encoder(path: str) -> WordEncoder:
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
+
+
+def forget_encoders() -> None:
+    """Free the worker's encoders: workers outlive the stage that tokenizes."""
+    if _encoders:
+        _encoders.clear()
+        give_back_memory()
+
+
+@contextmanager
+def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs run inside pass at most so many rows at a time to Python workers; texts are long."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -86,6 +86,12 @@ def sums_between(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(total[bounds])
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: workers stay alive, idle ones too, beside the JVM."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Consecutive rows with about `limit` bytes of text in all, or one longer text; NULL is an empty text."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -98,6 +104,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
         last = min(last, len(column))
         yield TextSlice(first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
+    give_back_memory()
 
 
 def find_words(texts: TextSlice) -> Words:
