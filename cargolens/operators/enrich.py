@@ -3,7 +3,8 @@
 Join strategy is left to the optimizer: a dimension whose measured size is
 under the broadcast threshold is broadcast (statically from file statistics,
 or at run time by adaptive execution), otherwise both sides are shuffled on
-the key and adaptive execution splits a skewed key's partition. No side is
+the key and adaptive execution splits a skewed key's partition, provided the
+dimension is a stored table and not a fresh deduplication. No side is
 broadcast by hint, because customers and products grow with the data.
 """
 

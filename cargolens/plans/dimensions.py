@@ -6,6 +6,7 @@ from cargolens.operators.dims import build_dim_carrier, build_dim_customer, buil
 from cargolens.operators.enrich import enrich_star, promise_from_sla, region_from_customer
 from cargolens.plans.facts import base_fact
 from cargolens.plans.sqlparts import CUSTOMER_DIM_SQL, PRODUCT_DIM_SQL, with_fact
+from cargolens.sources.locations import materialize
 from cargolens.sources.tables import (read_carrier_master, read_customer_master,
                                       read_product_master)
 
@@ -26,9 +27,13 @@ def dim_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with its customer, product, carrier and calendar attributes."""
-    return enrich_star(base_fact(spark, data_dir), dim_customer(spark, data_dir),
-                       dim_product(spark, data_dir), dim_carrier(spark, data_dir))
+    """Every order with its customer, product, carrier and calendar attributes.
+
+    Customers and products are stored first: adaptive execution splits a hot
+    key only if no aggregate lies between the join and its shuffles.
+    """
+    return enrich_star(base_fact(spark, data_dir), materialize(dim_customer(spark, data_dir)),
+                       materialize(dim_product(spark, data_dir)), dim_carrier(spark, data_dir))
 
 
 def star_enriched_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def order_promise_from_sla(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dest_region_from_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's customer home region beside the destination region it carries."""
-    return region_from_customer(base_fact(spark, data_dir), dim_customer(spark, data_dir))
+    return region_from_customer(base_fact(spark, data_dir), materialize(dim_customer(spark, data_dir)))
 
 
 DIM_CUSTOMER_BUILD_SQL = CUSTOMER_DIM_SQL

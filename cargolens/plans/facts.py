@@ -28,13 +28,13 @@ def fact_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_build_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean staging into the order fact and write it, replacing earlier output."""
+    """Clean staging into the order fact and write it as a new version."""
     path = write_table(fact(spark, data_dir), output_path(spark, data_dir, "fact_orders"))
     return read_written(spark, path, schema.FACT)
 
 
 def fact_build_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean staging by the first-seen route and write it, replacing earlier output."""
+    """Clean staging by the first-seen route and write it as a new version."""
     path = write_table(fact_first_seen(spark, data_dir),
                        output_path(spark, data_dir, "fact_orders_first_seen"))
     return read_written(spark, path, schema.FACT_FIRST_SEEN)

@@ -8,7 +8,7 @@ from cargolens.plans.dimensions import dim_carrier, dim_customer
 from cargolens.plans.facts import base_fact
 from cargolens.plans.sqlparts import (CUSTOMER_DIM_SQL, FACT_EARLIEST_SQL, TYPED_STAGING_SQL,
                                       parsed_date_sql, with_fact)
-from cargolens.sources.locations import output_path
+from cargolens.sources.locations import materialize, output_path
 from cargolens.sources.sinks import read_written, write_table
 from cargolens.sources.tables import (read_carrier_master, read_customer_master,
                                       read_product_master, read_staging)
@@ -45,7 +45,7 @@ def sla_promise_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.region_mismatch(base_fact(spark, data_dir), dim_customer(spark, data_dir))
+    return quality.region_mismatch(base_fact(spark, data_dir), materialize(dim_customer(spark, data_dir)))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

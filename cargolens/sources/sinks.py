@@ -1,14 +1,50 @@
-"""Table sinks: whole-table replacement, partition replacement, CSV export."""
+"""Table sinks: versioned whole tables, partition replacement, CSV export.
+
+A whole table is written as a new version folder, so readers of an earlier
+version keep their files and a failed write leaves the last version current.
+"""
+
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def _new_version(path: str) -> str:
+    return f"{path}/v={time.time_ns()}"
+
+
 def write_table(df: DataFrame, path: str) -> str:
-    """Write `df` as Parquet at `path`, replacing earlier output."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Write `df` as the newest Parquet version of the table at `path`; returns the version's folder."""
+    version = _new_version(path)
+    df.write.mode("error").parquet(version)
+    return version
+
+
+def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    """The newest complete version of a table, or the newest one below `before`; None if there is none."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(done):
+                versions.append(int(name[2:]))
+    return max((v for v in versions if before is None or v < before), default=None)
+
+
+def read_current(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete version of a versioned table."""
+    version = latest_version(spark, table)
+    if version is None:
+        raise FileNotFoundError(f"no complete version under {table}")
+    return read_written(spark, f"{table}/v={version}", schema)
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -62,12 +98,13 @@ def _replace_in_text(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Export `df` as UTF-8 comma-separated files with a header line, replacing old output.
+    """Export `df` as UTF-8 comma-separated files with a header line, in a new version folder, which is returned.
 
     NULL is written as `\\N`; in text, a backslash becomes `\\s` and line breaks `\\n` and `\\r`.
     """
-    _replace_in_text(df, _ESCAPES).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-    return path
+    version = _new_version(path)
+    _replace_in_text(df, _ESCAPES).write.mode("error").options(**_CSV_OPTIONS).csv(version)
+    return version
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -27,6 +27,7 @@ from cargolens.operators.clean import filter_valid, normalize_dates
 from cargolens.operators.dedup import dedup_earliest, dedup_first_seen
 from cargolens.operators.fact import FIRST_SEEN_COLUMNS, derive_order_columns, fact_from_kept
 from cargolens.sources.locations import checkpoint_path, output_path
+from cargolens.sources.sinks import latest_version, read_current
 from cargolens.streaming.sources import staging_stream
 
 STAGING_COLUMNS = schema.column_names(schema.STAGING)
@@ -100,23 +101,6 @@ def first_seen_stream(spark: SparkSession, data_dir: str, store: str, checkpoint
     return spark.read.schema(_FIRST_SEEN_STORED).parquet(fact_table).select(*FIRST_SEEN_COLUMNS)
 
 
-def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                versions.append(int(name[2:]))
-    versions = [v for v in versions if before is None or v < before]
-    return max(versions) if versions else None
-
-
 def merge_fact_stream(spark: SparkSession, data_dir: str, root: str, checkpoint: str,
                       publish: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
                       max_files_per_trigger: int | None = None) -> dict[str, str]:
@@ -137,7 +121,7 @@ def merge_fact_stream(spark: SparkSession, data_dir: str, root: str, checkpoint:
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         incoming = filter_valid(normalize_dates(batch.select(*STAGING_COLUMNS)))
-        prev = _latest_version(session, kept_table, before=batch_id)
+        prev = latest_version(session, kept_table, before=batch_id)
         if prev is not None:
             incoming = session.read.parquet(f"{kept_table}/v={prev}").unionByName(incoming)
         kept = dedup_earliest(incoming)
@@ -155,19 +139,11 @@ def merge_fact_stream(spark: SparkSession, data_dir: str, root: str, checkpoint:
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
     # A restart without new rows runs no batch, and the views of the last session are gone.
     for name in publish:
-        if _latest_version(spark, tables[name]) is not None:
+        if latest_version(spark, tables[name]) is not None:
             read_current(spark, tables[name]).createOrReplaceGlobalTempView(name)
     return tables
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete version of a table written by `merge_fact_stream`."""
-    version = _latest_version(spark, table)
-    if version is None:
-        raise FileNotFoundError(f"no complete version under {table}")
-    return spark.read.parquet(f"{table}/v={version}")
-
-
 def export_day_counts(spark: SparkSession, data_dir: str, store: str, checkpoint: str,
                       lateness: str = "2 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows per export day (event time `exported_at`), dropping rows later than the watermark.
@@ -182,7 +158,7 @@ def export_day_counts(spark: SparkSession, data_dir: str, store: str, checkpoint
                     .select(F.col("window.start").alias("window_start"),
                             F.col("window.end").alias("window_end"), "rows"))
     _run(counts.writeStream.format("parquet").option("path", store).outputMode("append"), checkpoint)
-    return spark.read.parquet(store)
+    return spark.read.schema(counts.schema).parquet(store)
 
 
 def job_locations(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:

@@ -82,3 +82,16 @@ def test_star_reads_back_what_was_written(spark, odd_dir, scratch_dir):
     assert spark_rows(star["fact"]) == spark_rows(facts.fact_first_seen(spark, odd_dir))
     assert spark_rows(star["customers"]) == spark_rows(dimensions.dim_customer(spark, odd_dir))
     assert star["calendar"].count() == star["calendar"].select("date").distinct().count()
+
+
+def test_writing_again_leaves_earlier_results_readable(spark, sf_small):
+    first = facts.fact_build_first_seen(spark, sf_small)
+    rows = first.count()
+    assert facts.fact_build_first_seen(spark, sf_small).count() == rows == first.count()
+
+
+def test_the_newest_version_is_current(spark, scratch_dir):
+    from cargolens.sources.sinks import read_current, write_table
+    for n in (3, 5):
+        write_table(spark.range(n), f"{scratch_dir}/versions")
+    assert read_current(spark, f"{scratch_dir}/versions").count() == 5

@@ -1,6 +1,6 @@
 """Plan shape: no Python UDF in batch jobs, top-1 trimmed before the shuffle, pruned scans."""
 
-from cargolens.plans import analyses, dashboard, facts, views
+from cargolens.plans import analyses, dashboard, dimensions, facts, views
 
 
 def _plan(df) -> str:
@@ -25,3 +25,21 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<order_id:string,sales_amount:decimal(18,2)>" in plan
     assert "PushedFilters: [IsNotNull(sales_amount), GreaterThan(sales_amount,0.00)]" in plan
+
+
+def test_hot_customers_are_split_in_row_level_joins(spark, sf_small):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.01",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = dimensions.dest_region_from_customer(spark, sf_small)
+        joined.collect()
+        assert "skew=true" in _plan(joined)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
