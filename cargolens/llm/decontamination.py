@@ -1,8 +1,9 @@
 """Benchmark decontamination: find test items, exact or edited, inside training documents.
 
-Runs of GRAM words tie documents to items. Of the runs of an item, the rarest
-in the corpus within every STRETCH neighbours is a seed, so each part of an
-item keeps a seed however common its words are. Where a document holds enough
+Runs of GRAM words tie documents to items. Of the runs of an item that occur
+in the corpus, all rare ones are seeds, and so is the rarest within every
+STRETCH neighbours, so each part of an item keeps a seed however common its
+words are, and runs that an edit broke displace none. Where a document holds enough
 seeds of an item close together, a Smith-Waterman alignment of their words
 scores the passage; the score is the share of the item's words that align,
 less a penalty for each edit.
@@ -25,6 +26,8 @@ from cargolens.llm.words import find_words, text_slices, window_hashes
 
 GRAM = 3
 STRETCH = 4
+#: A run is rare if it is at most one in so many of the corpus.
+RARE = 1_000_000
 MIN_SCORE = 0.5
 BLOCK_BYTES = 4_000_000
 MATCH_SCHEMA = "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint, n_seeds bigint"
@@ -54,10 +57,12 @@ class Items:
         order = np.argsort(grams, kind="stable")
         return cls(np.array(ids), words, first, grams[order], row[at][order], (at - first[row[at]])[order])
 
-    def rare(self, seen: dict[int, int]) -> "Items":
-        """Only the seeds: runs that are the rarest of some STRETCH neighbours (or of a shorter item)."""
-        keep = np.zeros(len(self.gram), bool)
+    def rare(self, seen: dict[int, int], total: int) -> "Items":
+        """Only the seeds: occurring runs that are rare among `total`, or the rarest of some STRETCH neighbours."""
         count = np.array([seen.get(g, 0) for g in self.gram.view(np.int64).tolist()], np.int64)
+        occurs = count > 0
+        keep = occurs & (count <= max(total // RARE, 1))
+        count[~occurs] = np.iinfo(np.int64).max
         order = np.lexsort((self.place, self.item))
         bounds = np.flatnonzero(np.diff(self.item[order], prepend=-1, append=-1))
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -65,6 +70,7 @@ class Items:
             for k in range(max(1, len(own) - STRETCH + 1)):
                 some = own[k:k + STRETCH]
                 keep[some[np.argmin(count[some])]] = True
+        keep &= occurs
         return Items(self.ids, self.words, self.first, self.gram[keep], self.item[keep], self.place[keep])
 
 
@@ -97,22 +103,25 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield texts, words, hashes, *window_hashes(hashes, words.row, GRAM)
 
 
-def run_counts(docs: DataFrame, grams: np.ndarray) -> dict[int, int]:
-    """How often each of the given runs of words occurs in all documents."""
+def run_counts(docs: DataFrame, grams: np.ndarray) -> tuple[dict[int, int], int]:
+    """How often each of the given runs of words occurs in all documents, and how many runs these hold."""
     known = np.unique(grams)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known), np.int64)
+        total, every = np.zeros(len(known), np.int64), 0
         for batch in batches:
             for *_, found in _runs(batch):
+                every += len(found)
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 total += np.bincount(at[known[at] == found], minlength=len(known))
         some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(known[some].view(np.int64)), pa.array(total[some])], ["gram", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([*known[some].view(np.int64).tolist(), None], pa.int64()),
+                                          pa.array([*total[some].tolist(), every], pa.int64())], ["gram", "n"])
     if not len(known):
-        return {}
+        return {}, 0
     counted = docs.select("text").mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {r.gram: r.n for r in counted.collect()}
+    counts = {r.gram: r.n for r in counted.collect()}
+    return counts, counts.pop(None, 0)
 
 
 def _candidates(items: Items, rows: np.ndarray, starts: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -171,7 +180,7 @@ def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterato
 
 def _seeded_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
     for items in item_blocks(benchmark):
-        yield items.rare(run_counts(docs, items.gram))
+        yield items.rare(*run_counts(docs, items.gram))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:

@@ -209,3 +209,13 @@ def test_leaks_exact_and_edited(spark, docs, nothing):
     assert found == {(5, 1), (6, 2)}
     assert {5, 6}.isdisjoint(by_id(decontamination.drop_leaks(docs, bench)))
     assert decontamination.find_leaks(nothing, bench).count() == 0
+
+
+def test_leaks_with_every_few_words_changed(spark, docs):
+    # The items are deliberately altered copies, made up for the test.
+    rows = []
+    for every in (4, 5, 6):
+        words = WORD.findall(made_up_texts()[10 + every])[:24]
+        rows.append((every, " ".join(f"new{k}" if k % every == every - 1 else w for k, w in enumerate(words))))
+    found = decontamination.find_leaks(docs, spark.createDataFrame(rows, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(14, 4), (15, 5), (16, 6)}
