@@ -184,6 +184,19 @@ def test_language_model_scores(docs, nothing):
     assert context_mixing.score_documents(nothing).count() == 0
 
 
+def test_contexts_keep_large_counts(spark):
+    one = next(i for i in range(20) if not context_mixing.held_out([i])[0])
+    docs = spark.createDataFrame([(one, "x x x x x x x x x y " * 80_000)], "doc_id bigint, text string")
+    counts = context_mixing.token_counts(docs).toPandas()
+    hashes, n = counts.token.to_numpy().view(np.uint64), counts.n.to_numpy()
+    codes = context_mixing.Codes.of(hashes, n, n.sum())
+    seen = context_mixing.context_tables(docs, codes)
+    assert (seen.sum((1, 2)) == np.diff(codes.first)[codes.places(hashes)] @ n).all()
+    first = seen[2][seen[2].sum(1).argmax()]
+    assert sorted(first.tolist()) == [80_001, 720_000]
+    assert abs(context_mixing.Mixer.pack(*first) >> 2) / 512 == pytest.approx(np.log(9), abs=0.01)
+
+
 def test_id_files_round_trip(docs, nothing, scratch_dir):
     folder = f"file://{scratch_dir}/ids-{os.urandom(4).hex()}"
     found = sorted(id_files.read_id_files(id_files.write_id_files(docs, tokenizer("word_bpe_49k.json"), folder)).collect(), key=lambda r: r.doc_id)
