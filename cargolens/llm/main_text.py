@@ -44,7 +44,7 @@ def fit_shapes(pages: DataFrame, fit_pages: int = FIT_PAGES) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(b.home.place, shape(b)) for html in batch.column("html").to_pylist()
+            found = [(1 if b.home.place > 0 else -1, shape(b)) for html in batch.column("html").to_pylist()
                      for b in page_blocks(html) if b.home.place]
             yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.int32()),
                                               pa.array([s for _, s in found], pa.list_(pa.float64()))], ["place", "shape"])

@@ -146,6 +146,19 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert len(found) == 4 and found[1].text == "" and found[1].n_chars == 0
 
 
+def test_main_text_whatever_the_page_is_called(spark):
+    story = "<h1>Ships</h1><p>The first ship came in at noon, full of grain.</p><p>It left again, empty, the next day.</p>"
+    rest = "<nav><a href=x>Home</a></nav>{}<div id=comments><article><p>Nice post, thank you.</p></article></div><footer>&copy; x</footer>"
+    around = ["<body class='single has-sidebar'><article>{}</article></body>", "<main class='content no-sidebar'>{}</main>",
+              "<article class='post tag-search'>{}</article>", "<div class='page comments-open'><article>{}</article></div>",
+              "<div class='nav-left'><article>{}</article></div>", "<form id=page><div class=content>{}</div></form>"]
+    pages = [(k, "u", rest.format(a.format(story))) for k, a in enumerate(around)]
+    pages.append((len(pages), "u", "<form id=all class=search>" + rest.format(f"<div class=content>{story}</div>") + "</form>"))
+    found = main_text.extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    want = "Ships\nThe first ship came in at noon, full of grain.\nIt left again, empty, the next day."
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(len(pages)), want)
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(60):
