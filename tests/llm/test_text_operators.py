@@ -87,6 +87,20 @@ def test_secrets_by_rule_and_by_network(spark, nothing):
     assert secret_scan.fit_secret_net(nothing) is None
 
 
+def test_keys_without_digits_reach_the_network(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(4)
+    key = lambda n, letters: "".join(rng.choices(letters, k=n))
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    texts = [f"some words token={key(24, letters + '0123456789')} follow internationalization of 2024 and 10.0.0.{i} too" for i in range(400)]
+    net = secret_scan.fit_secret_net(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    keys = [key(n, letters) for n in (12, 16, 20, 24, 32) for _ in range(20)]
+    assert all(secret_scan.other_candidates(f"use {k} here", []) == [(4, 3, 4 + len(k))] for k in keys)
+    found = secret_scan.find_spans([f"use {k} here" for k in keys], net)
+    assert sum(map(bool, found)) >= 90
+    assert secret_scan.find_spans(["some words follow internationalization of 2024"], net) == [[]]
+
+
 def test_shards_fit_their_limit(docs, nothing, scratch_dir):
     found = sharding.write_shards(docs, f"{scratch_dir}/shards-{os.urandom(4).hex()}", limit=3000).collect()
     assert Counter(r.doc_id for r in found) == Counter(range(len(made_up_texts())))
