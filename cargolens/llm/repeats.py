@@ -2,8 +2,8 @@
 
 Seeds are winnowed: of the SEED-word runs inside each window, the one with the
 smallest hash is its seed, so equal windows have equal seeds at equal places
-and only a fraction of all runs is compared. Seeds that occur more than once
-are extended both ways to the windows that hold them; a window stays where it
+and only a fraction of all runs is compared. Windows whose seed occurs more
+than once are grouped by the hash of all their words; a window stays where it
 occurs first (smallest doc_id, then earliest start). Overlapping windows merge
 into maximal repeats.
 
