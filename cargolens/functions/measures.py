@@ -1,8 +1,8 @@
-"""The fifteen dashboard measures as aggregate Columns.
+"""The fifteen dashboard measures, and the sums and counts they are made of.
 
-A measure is a named aggregate over the order fact that can be evaluated for
-any slice: `fact.groupBy(*slice).agg(*dashboard_measures())`. Counts of an
-empty slice are 0, sums and means NULL, and ratios are 0 to 1, unrounded,
+The parts add up: those of a large slice are the sums of those of its small
+ones, while ratios and means are taken from parts at the very end. Counts of
+an empty slice are 0, sums and means NULL, and ratios are 0 to 1, unrounded,
 and 0 when their divisor is NULL or 0.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cargolens import labels
-from cargolens.functions.numeric import div0, money_sum
+from cargolens.functions.numeric import div0, mean_or_null, money_sum
 
 MEASURE_NAMES = [
     "total_orders",
@@ -77,27 +77,48 @@ def delay_days() -> Column:
     return F.when(is_late(), F.col("actual_days") - F.coalesce(F.col("promised_days"), F.lit(0)))
 
 
-def dashboard_measures() -> list[Column]:
-    """All fifteen measures, in their published order."""
-    rows = count_rows()
-    delivered = delivered_count()
-    on_time = delivered_on_time_count()
-    sales = money_sum("sales_amount")
-    margin = money_sum("margin")
-    return [
-        rows.alias("total_orders"),
-        delivered.alias("delivered_orders"),
-        on_time.alias("on_time_orders"),
-        delivered_late_count().alias("late_orders"),
-        div0(on_time, delivered).alias("otdr_ratio"),
-        div0(cancelled_count(), rows).alias("cancellation_ratio"),
-        sales.alias("total_sales"),
-        money_sum("product_cost").alias("total_product_cost"),
-        money_sum("shipping_cost").alias("total_logistics_cost"),
-        margin.alias("operating_margin"),
-        div0(margin, sales).alias("margin_ratio"),
-        div0(sales, rows).alias("average_ticket"),
-        F.avg("actual_days").cast("double").alias("avg_delivery_days"),
-        F.avg("promised_days").cast("double").alias("avg_promised_days"),
-        F.avg(delay_days()).cast("double").alias("avg_delay_days"),
-    ]
+# Columns that a part's own condition fixes: it replaces a slice's condition on them.
+OWN_CONDITIONS = {
+    "delivered_orders": ("status",),
+    "cancelled_orders": ("status",),
+    "on_time_orders": ("status", "compliance"),
+    "late_orders": ("status", "compliance"),
+    "delay_days": ("compliance",),
+    "delayed_rows": ("compliance",),
+}
+
+
+def measure_parts() -> dict[str, Column]:
+    """Aggregates over order rows that all measures can be worked out from."""
+    return {
+        "total_orders": count_rows(),
+        "delivered_orders": delivered_count(),
+        "cancelled_orders": cancelled_count(),
+        "on_time_orders": delivered_on_time_count(),
+        "late_orders": delivered_late_count(),
+        "total_sales": money_sum("sales_amount"),
+        "total_product_cost": money_sum("product_cost"),
+        "total_logistics_cost": money_sum("shipping_cost"),
+        "operating_margin": money_sum("margin"),
+        "delivery_days": F.sum("actual_days"),
+        "delivery_rows": F.count("actual_days"),
+        "promise_days": F.sum("promised_days"),
+        "promise_rows": F.count("promised_days"),
+        "delay_days": F.sum(delay_days()),
+        "delayed_rows": F.count(delay_days()),
+    }
+
+
+def measures_of_parts() -> dict[str, Column]:
+    """All fifteen measures by name, in their published order, from the columns of `measure_parts`."""
+    c = F.col
+    found = {
+        "otdr_ratio": div0(c("on_time_orders"), c("delivered_orders")),
+        "cancellation_ratio": div0(c("cancelled_orders"), c("total_orders")),
+        "margin_ratio": div0(c("operating_margin"), c("total_sales")),
+        "average_ticket": div0(c("total_sales"), c("total_orders")),
+        "avg_delivery_days": mean_or_null(c("delivery_days"), c("delivery_rows")),
+        "avg_promised_days": mean_or_null(c("promise_days"), c("promise_rows")),
+        "avg_delay_days": mean_or_null(c("delay_days"), c("delayed_rows")),
+    }
+    return {name: found.get(name, c(name)) for name in MEASURE_NAMES}

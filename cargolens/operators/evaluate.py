@@ -1,62 +1,58 @@
-"""Evaluate the dashboard measures for any slice of the order fact."""
+"""Evaluate the dashboard measures for any slice of the order fact.
 
-from pyspark.sql import DataFrame, Window
+Order rows are summed up once, at the finest slice asked for; larger slices
+are merged from those sums and never read the orders again.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolens.functions.measures import (MEASURE_NAMES, cancelled_count, dashboard_measures,
-                                           delay_days, late_count)
-from cargolens.functions.numeric import div0
+from cargolens.functions.measures import MEASURE_NAMES, OWN_CONDITIONS, measure_parts, measures_of_parts
+
+
+def summarize(fact: DataFrame, by: list[str]) -> DataFrame:
+    """The measures' parts per distinct value of `by` (exact, NULL a value of its own)."""
+    return fact.groupBy(*by).agg(*[part.alias(name) for name, part in measure_parts().items()])
+
+
+def merged_parts() -> list[Column]:
+    """Aggregates that add up the parts of smaller slices."""
+    return [F.sum(name).alias(name) for name in measure_parts()]
 
 
-def evaluate(df: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """All fifteen measures per distinct value of `by` (exact, NULL its own slice).
+def measures_from(parts: DataFrame, by: list[str], measures: list[str] | None = None) -> DataFrame:
+    """Measures of slices from their parts, one row per slice.
 
-    With no `by`, one row over all of `df`: an aggregate without keys also
-    returns a row for an empty input.
+    Where a measure has a condition of its own on a column of `by`, the
+    condition replaces the slice's: on-time orders per status and carrier are
+    those of the carrier, whatever the row's status, and a ratio of such counts
+    may exceed 1. The sums over other slices run on one row per slice.
     """
-    by = by or []
-    return df.groupBy(*by).agg(*dashboard_measures()).select(*by, *MEASURE_NAMES)
+    replaced = {name: F.sum(name).over(Window.partitionBy(*[c for c in by if c not in own]))
+                for name, own in OWN_CONDITIONS.items() if set(own) & set(by)}
+    found = measures_of_parts()
+    return parts.withColumns(replaced).select(*by, *[found[name].alias(name) for name in measures or MEASURE_NAMES])
 
 
-def evaluate_by_status(df: DataFrame) -> DataFrame:
-    """Measures per stored status, where a measure's own status filter replaces the slice's.
+def evaluate(fact: DataFrame, by: list[str] | None = None, measures: list[str] | None = None,
+             where: Column | None = None) -> DataFrame:
+    """Measures, all fifteen by default, per distinct value of `by`.
 
-    Delivered, on-time and late counts and the on-time ratio come from all of
-    `df` and repeat on every row; the cancellation ratio divides all cancelled
-    rows by the slice's row count. The totals are summed over the per-status
-    rows with a window: it runs on one row per distinct status, after the
-    aggregate, so the fact is aggregated once.
+    `where` filters the orders first and holds for every measure. With no `by`
+    there is one row over all orders, also if there are none.
     """
-    per_status = df.groupBy("status").agg(
-        *dashboard_measures(), cancelled_count().alias("_cancelled"))
-    whole = Window.partitionBy()
-    delivered = F.sum("delivered_orders").over(whole)
-    on_time = F.sum("on_time_orders").over(whole)
-    return per_status.withColumns({
-        "delivered_orders": delivered,
-        "on_time_orders": on_time,
-        "late_orders": F.sum("late_orders").over(whole),
-        "otdr_ratio": div0(on_time, delivered),
-        "cancellation_ratio": div0(F.sum("_cancelled").over(whole), F.col("total_orders")),
-    }).select("status", *MEASURE_NAMES)
-
-
-def evaluate_by_compliance(df: DataFrame, measures: list[str] | None = None) -> DataFrame:
-    """Measures per compliance class, where a measure's own compliance condition replaces the slice's.
-
-    On-time and late counts and the mean delay come from all of `df` and repeat
-    on every row; the on-time ratio divides by the slice's deliveries and may
-    exceed 1. Filter `df` first: such a filter holds for every measure.
-    `measures` names those to return, all by default.
+    by = by or []
+    return measures_from(summarize(fact if where is None else fact.where(where), by), by, measures)
+
+
+def measure_cube(fact: DataFrame, slicers: list[str]) -> DataFrame:
+    """All measures for every subset of the slicers, the empty one included.
+
+    `grain` names the subset ('a+b', or 'total'), which tells a slicer that is
+    not in it from one whose value is NULL. Orders are summed up at the finest
+    grain only; all others come from those rows.
     """
-    per_class = df.groupBy("compliance").agg(
-        *dashboard_measures(), late_count().alias("_late"), F.sum(delay_days()).alias("_delay"))
-    whole = Window.partitionBy()
-    on_time = F.sum("on_time_orders").over(whole)
-    late_rows = F.sum("_late").over(whole)
-    return per_class.withColumns({
-        "on_time_orders": on_time,
-        "late_orders": F.sum("late_orders").over(whole),
-        "otdr_ratio": div0(on_time, F.col("delivered_orders")),
-        "avg_delay_days": F.when(late_rows > 0, F.sum("_delay").over(whole) / late_rows).cast("double"),
-    }).select("compliance", *(measures or MEASURE_NAMES))
+    grain = F.concat_ws("+", *[F.when(F.grouping(c) == 0, c) for c in slicers])
+    parts = summarize(fact, slicers).cube(*slicers).agg(
+        F.when(grain == "", "total").otherwise(grain).alias("grain"), *merged_parts())
+    return measures_from(parts, ["grain", *slicers])

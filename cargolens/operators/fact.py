@@ -19,7 +19,6 @@ from cargolens.operators.clean import (classify_compliance, default_status, filt
                                        lead_times, normalize_dates, order_margin)
 from cargolens.operators.dedup import dedup_earliest, dedup_first_seen
 from cargolens.operators.sequence import order_positions, trailing_rows_mean
-from cargolens.sources.locations import materialize
 
 MOVING_AVG_ROWS = 30
 
@@ -46,27 +45,17 @@ def customer_order_seq(df: DataFrame) -> DataFrame:
         .withColumn("customer_order_seq", F.col("customer_order_seq").cast("int"))
 
 
-def carrier_moving_avg(df: DataFrame, rows: int = MOVING_AVG_ROWS,
-                       counts_from: DataFrame | None = None) -> DataFrame:
-    """Mean delivery days over each carrier's last `rows` orders by (order date, order id).
-
-    `counts_from`: the same orders under a cheaper plan, for the daily counts.
-    """
-    with_pos = order_positions(df, ["carrier_id"], pos_col="_carrier_pos", counts_from=counts_from)
+def carrier_moving_avg(df: DataFrame, rows: int = MOVING_AVG_ROWS) -> DataFrame:
+    """Mean delivery days over each carrier's last `rows` orders by (order date, order id)."""
+    with_pos = order_positions(df, ["carrier_id"], pos_col="_carrier_pos")
     return trailing_rows_mean(with_pos, ["carrier_id"], "_carrier_pos", "actual_days",
                               "moving_avg_days", rows=rows).drop("_carrier_pos")
 
 
 def fact_from_kept(kept: DataFrame) -> DataFrame:
-    """Order fact columns from kept, typed staging rows.
-
-    The kept rows feed four branches (two position offsets, two windows), so
-    they are checkpointed once to reliable storage instead of being
-    deduplicated again in each branch.
-    """
-    derived = materialize(derive_order_columns(default_status(kept)).drop("exported_at"))
-    with_seq = customer_order_seq(derived)
-    return carrier_moving_avg(with_seq, counts_from=derived).select(*FACT_COLUMNS)
+    """Order fact columns from kept, typed staging rows."""
+    derived = derive_order_columns(default_status(kept)).drop("exported_at", "ingest_seq")
+    return carrier_moving_avg(customer_order_seq(derived)).select(*FACT_COLUMNS)
 
 
 def build_fact_earliest(staging: DataFrame) -> DataFrame:

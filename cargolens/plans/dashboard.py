@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens import labels
-from cargolens.operators.evaluate import evaluate, evaluate_by_compliance, evaluate_by_status
-from cargolens.plans.dimensions import star
+from cargolens.operators.evaluate import evaluate, measure_cube, measures_from, merged_parts, summarize
+from cargolens.plans.dimensions import sliced_fact, star
 from cargolens.plans.facts import base_fact
 from cargolens.plans.sqlparts import (CUSTOMER_DIM_SQL, MEASURES_SQL, PRODUCT_DIM_SQL, div0_sql,
                                       with_fact)
-from cargolens.sources.locations import output_path
+from cargolens.sources.locations import materialize, output_path
 from cargolens.sources.sinks import read_written, write_table
 from cargolens.sources.tables import read_customer_master
 
@@ -57,7 +57,7 @@ def quarterly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures per stored status; status-filtered measures ignore the status slice."""
-    return evaluate_by_status(base_fact(spark, data_dir))
+    return evaluate(base_fact(spark, data_dir), ["status"])
 
 
 def wholesale_2025_by_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,8 @@ def wholesale_2025_by_compliance(spark: SparkSession, data_dir: str) -> DataFram
     """
     wholesale = read_customer_master(spark, data_dir).where(F.col("segment") == labels.WHOLESALE)
     orders = base_fact(spark, data_dir).where(F.year("order_date") == 2025).join(wholesale, "customer_id", "left_semi")
-    return evaluate_by_compliance(orders, ["total_orders", "delivered_orders", "on_time_orders", "late_orders",
-                                           "otdr_ratio", "total_sales", "avg_delay_days"])
+    return evaluate(orders, ["compliance"], ["total_orders", "delivered_orders", "on_time_orders", "late_orders",
+                                             "otdr_ratio", "total_sales", "avg_delay_days"])
 
 
 def kpi_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,45 @@ def kpi_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_written(spark, path)
 
 
+CUBE_SLICERS = ["year", "carrier_id", "dest_region", "segment", "category"]
+
+
+def dashboard_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All measures for every combination of the dashboard's slicers, totals included, written as a table.
+
+    Any slice the dashboard can pick is then one lookup by `grain` and values.
+    """
+    orders = sliced_fact(spark, data_dir).withColumn("year", F.year("order_date").cast("int"))
+    path = write_table(measure_cube(orders, CUBE_SLICERS), output_path(spark, data_dir, "measure_cube"))
+    return read_written(spark, path)
+
+
+# The operations page: the two slicers of each visual.
+OPERATIONS_VISUALS = {
+    "carrier_status": ["carrier_id", "status"],
+    "region_compliance": ["dest_region", "compliance"],
+    "status_compliance": ["status", "compliance"],
+}
+OPERATIONS_MEASURES = ["total_orders", "delivered_orders", "on_time_orders", "late_orders", "otdr_ratio",
+                       "cancellation_ratio", "total_sales", "avg_delivery_days", "avg_delay_days"]
+
+
+def operations_page_refresh(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """The operations page's three visuals over one year's orders, written as a table.
+
+    The year holds for every measure; a slice by status or compliance gives way
+    to a measure's own condition. Orders are summed up once for all visuals.
+    """
+    slicers = sorted({c for pair in OPERATIONS_VISUALS.values() for c in pair})
+    parts = materialize(summarize(base_fact(spark, data_dir).where(F.year("order_date") == year), slicers))
+    page = None
+    for visual, by in OPERATIONS_VISUALS.items():
+        rows = measures_from(parts.groupBy(*by).agg(*merged_parts()), by, OPERATIONS_MEASURES).select(
+            F.lit(visual).alias("visual"), F.col(by[0]).alias("value_a"), F.col(by[1]).alias("value_b"), *OPERATIONS_MEASURES)
+        page = rows if page is None else page.unionByName(rows)
+    return read_written(spark, write_table(page, output_path(spark, data_dir, "operations_page")))
+
+
 MEASURES_GRAND_TOTAL_SQL = with_fact(f"SELECT {MEASURES_SQL} FROM fact")
 MEASURES_BY_CARRIER_SQL = with_fact(f"SELECT carrier_id, {MEASURES_SQL} FROM fact GROUP BY carrier_id")
 MEASURES_BY_REGION_SQL = with_fact(f"SELECT dest_region, {MEASURES_SQL} FROM fact GROUP BY dest_region")
@@ -126,3 +165,37 @@ SELECT s.status, s.total_orders, w.d AS delivered_orders, w.o AS on_time_orders,
        s.margin_ratio, s.average_ticket, s.avg_delivery_days, s.avg_promised_days, s.avg_delay_days
 FROM slice s, whole w
 """)
+
+_GRAIN_SQL = ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in CUBE_SLICERS)
+DASHBOARD_MEASURE_CUBE_SQL = with_fact(f"""
+, sliced AS (
+  SELECT fact.*, CAST(year(order_date) AS INTEGER) AS year, cu.segment, p.category
+  FROM fact LEFT JOIN ({CUSTOMER_DIM_SQL}) cu ON fact.customer_id = cu.customer_id
+  LEFT JOIN ({PRODUCT_DIM_SQL}) p ON fact.product_id = p.product_id
+)
+SELECT coalesce(nullif(concat_ws('+', {_GRAIN_SQL}), ''), 'total') AS grain, {", ".join(CUBE_SLICERS)}, {MEASURES_SQL}
+FROM sliced GROUP BY CUBE ({", ".join(CUBE_SLICERS)})
+""")
+
+
+def _visual_sql(visual: str, a: str, b: str) -> str:
+    """Each measure as a query of its own over the orders that its conditions leave."""
+    def count(condition: str, own: tuple[str, ...]) -> str:
+        kept = " AND ".join(f"g.{c} IS NOT DISTINCT FROM s.{c}" for c in (a, b) if c not in own) or "true"
+        return f"(SELECT {condition} FROM g WHERE {kept})"
+    both = ("status", "compliance")
+    delivered = count("count(*) FILTER (WHERE g.status = 'Entregado')", ("status",))
+    on_time = count("count(*) FILTER (WHERE g.status = 'Entregado' AND g.compliance = 'A Tiempo')", both)
+    late = count("count(*) FILTER (WHERE g.status = 'Entregado' AND g.compliance = 'Atrasado')", both)
+    cancelled = count("count(*) FILTER (WHERE g.status = 'Cancelado')", ("status",))
+    delay = count("avg(g.actual_days - coalesce(g.promised_days, 0)) FILTER (WHERE g.compliance = 'Atrasado')", ("compliance",))
+    return f"""
+SELECT '{visual}' AS visual, {a} AS value_a, {b} AS value_b, total_orders, {delivered} AS delivered_orders,
+       {on_time} AS on_time_orders, {late} AS late_orders, {div0_sql(on_time, delivered)} AS otdr_ratio,
+       {div0_sql(cancelled, 'total_orders')} AS cancellation_ratio, total_sales, avg_delivery_days, {delay} AS avg_delay_days
+FROM (SELECT {a}, {b}, count(*) AS total_orders, CAST(sum(sales_amount) AS DECIMAL(38,2)) AS total_sales,
+             avg(actual_days) AS avg_delivery_days FROM g GROUP BY ALL) s"""
+
+
+OPERATIONS_PAGE_REFRESH_SQL = with_fact(", g AS (SELECT * FROM fact WHERE year(order_date) = 2025)" + " UNION ALL ".join(
+    _visual_sql(visual, *by) for visual, by in OPERATIONS_VISUALS.items()))

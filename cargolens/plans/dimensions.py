@@ -36,6 +36,13 @@ def star(spark: SparkSession, data_dir: str) -> DataFrame:
                        materialize(dim_product(spark, data_dir)), dim_carrier(spark, data_dir))
 
 
+def sliced_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its customer's segment and its product's category and subcategory only."""
+    customers = materialize(dim_customer(spark, data_dir).select("customer_id", "segment"))
+    products = materialize(dim_product(spark, data_dir).select("product_id", "category", "subcategory"))
+    return base_fact(spark, data_dir).join(customers, "customer_id", "left").join(products, "product_id", "left")
+
+
 def star_enriched_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return star(spark, data_dir)
 

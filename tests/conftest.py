@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["shipment_staging", "customer_master", "product_master", "carrier_master"]
+TABLES = ["shipment_staging", "customer_master", "product_master", "carrier_master", "customer_moves"]
 
 
 def data_root() -> str:

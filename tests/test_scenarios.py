@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cargolens.operators.backlog import backlog_by_day
 from cargolens.operators.dims import build_calendar_of_periods
-from cargolens.operators.evaluate import evaluate_by_compliance
+from cargolens.operators.evaluate import evaluate, measure_cube
 from cargolens.operators.homes import customer_displacement, home_regions
 from cargolens.operators.insights import reallocation_impact, reallocation_scenarios
 from cargolens.operators.models import monthly_sales_forecast
@@ -68,8 +68,8 @@ def test_compliance_conditions_replace_the_slice(spark):
                                   ("Cancelado", "Atrasado", 4, None)], "status string, compliance string, actual_days int, promised_days int")
     for c in ("sales_amount", "margin", "product_cost", "shipping_cost"):
         fact = fact.selectExpr("*", f"CAST(1 AS decimal(18,2)) AS {c}")
-    rows = {r.compliance: tuple(r)[1:] for r in evaluate_by_compliance(
-        fact, ["total_orders", "on_time_orders", "late_orders", "otdr_ratio", "avg_delay_days"]).collect()}
+    rows = {r.compliance: tuple(r)[1:] for r in evaluate(
+        fact, ["compliance"], ["total_orders", "on_time_orders", "late_orders", "otdr_ratio", "avg_delay_days"]).collect()}
     assert rows == {"A Tiempo": (2, 2, 1, 1.0, 4.0), "Atrasado": (2, 2, 1, 2.0, 4.0)}
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.numeric import round_ratio
-from cargolens.operators.sequence import order_positions, trailing_days_mean, trailing_rows_mean
+from cargolens.operators.sequence import order_positions, running_count, trailing_days_mean, trailing_rows_mean
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,11 @@ def _plain_order():
     return [F.col("d").asc_nulls_last(), F.col("o").asc_nulls_last()]
 
 
-def test_positions_equal_row_number(rows):
+@pytest.mark.parametrize("one_day", [False, True])
+def test_positions_equal_row_number(rows, one_day):
+    """Also with all rows of a group on one day, which then lie in several ranges."""
+    if one_day:
+        rows = rows.withColumn("d", F.lit(datetime.date(2024, 1, 1)))
     got = order_positions(rows, ["g"], "d", "o", "pos")
     want = rows.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*_plain_order())))
     key = ["g", "d", "o", "v", "pos"]
@@ -53,6 +57,16 @@ def test_trailing_rows_mean_equals_plain_frame(rows, block_rows):
         sorted(map(tuple, want.select(*key).collect()), key=str)
 
 
+@pytest.mark.parametrize("block_rows", [7, 1000])
+def test_running_count_equals_plain_frame(rows, block_rows):
+    with_pos = order_positions(rows, ["g"], "d", "o", "pos").withColumn("big", F.col("v") > 5)
+    got = running_count(with_pos, ["g"], "pos", "big", "n", block_rows)
+    frame = Window.partitionBy("g").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    want = with_pos.withColumn("n", F.count_if("big").over(frame))
+    key = ["g", "pos", "n"]
+    assert sorted(map(tuple, got.select(*key).collect()), key=str) == sorted(map(tuple, want.select(*key).collect()), key=str)
+
+
 def test_trailing_days_mean_equals_plain_range(rows):
     got = trailing_days_mean(rows, ["g"], "d", "v", "m", days=30)
     frame = Window.partitionBy("g").orderBy(F.unix_date("d")).rangeBetween(-29, 0)
