@@ -28,6 +28,11 @@ def carrier_kpis(fact: DataFrame, carriers: DataFrame) -> DataFrame:
         F.sum("promised_days").alias("_promised_sum"), F.count("promised_days").alias("_promised_n"),
         money_sum("margin").alias("total_margin"),
     )
+    return carrier_rates(agg)
+
+
+def carrier_rates(agg: DataFrame) -> DataFrame:
+    """The view's columns from each carrier name's counts and sums."""
     return agg.select(
         "carrier_name", "total_orders", "delivered_orders", "on_time_orders", "late_orders",
         round_ratio(F.col("on_time_orders"), F.col("delivered_orders"), factor=100).alias("otdr_pct"),

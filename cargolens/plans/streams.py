@@ -7,15 +7,16 @@ resumes after its last committed batch instead of starting over.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens import schema
-from cargolens.operators.kpis import carrier_kpis, monthly_summary
+from cargolens import labels
+from cargolens.operators.enrich import join_carrier
+from cargolens.operators.kpis import carrier_rates
 from cargolens.plans.sqlparts import FACT_EARLIEST_SQL, FACT_FIRST_SEEN_SQL
 from cargolens.sources.tables import read_carrier_master
 from cargolens.streaming import jobs
 from cargolens.plans.views import CARRIER_KPI_VIEW_SQL, MONTHLY_SUMMARY_SQL
 
 # Bump when a job's stored state changes shape, so old checkpoints are not resumed.
-STATE_VERSION = "s2"
+STATE_VERSION = "s3"
 
 
 def _where(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
@@ -36,27 +37,47 @@ def streaming_first_seen_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest-route fact kept current by merging each staging batch."""
-    root, checkpoint = _where(spark, data_dir, "fact_merge")
-    tables = jobs.merge_fact_stream(spark, data_dir, root, checkpoint)
-    return jobs.read_current(spark, tables["fact"]).select(*schema.column_names(schema.FACT))
+    return jobs.merge_fact_stream(spark, data_dir, *_where(spark, data_dir, "fact_merge"))["fact"]
+
+
+def carrier_summary(carriers: DataFrame) -> jobs.Summary:
+    """The carrier KPI view, from sums per carrier id that follow the fact."""
+    values = {
+        "total_orders": "int(order_id IS NOT NULL)", "delivered_orders": f"int(status = '{labels.DELIVERED}')",
+        "on_time_orders": f"int(compliance = '{labels.ON_TIME}')", "late_orders": f"int(compliance = '{labels.LATE}')",
+        "_actual_sum": "actual_days", "_actual_n": "int(actual_days IS NOT NULL)",
+        "_promised_sum": "promised_days", "_promised_n": "int(promised_days IS NOT NULL)",
+        "margin": "margin", "margin_rows": "int(margin IS NOT NULL)",
+    }
+
+    def finish(sums: DataFrame) -> DataFrame:
+        named = join_carrier(sums, carriers).groupBy("carrier_name").agg(*[F.sum(n).alias(n) for n in values])
+        return carrier_rates(named.withColumn("total_margin", F.when(F.col("margin_rows") > 0, F.col("margin")).cast("decimal(38,2)")))
+    return jobs.Summary({"carrier_id": "carrier_id"}, values, finish)
+
+
+def _monthly(sums: DataFrame) -> DataFrame:
+    money = [F.when(F.col(f"{c}_rows") > 0, F.col(c)).cast("decimal(38,2)").alias(f"total_{c}") for c in ("sales", "margin")]
+    return sums.select("year", "month", *money, "total_orders")
+
+
+MONTHLY_SUMMARY = jobs.Summary(
+    {"year": "year(order_date)", "month": "month(order_date)"},
+    {"total_orders": "int(order_id IS NOT NULL)", "sales": "sales_amount", "sales_rows": "int(sales_amount IS NOT NULL)",
+     "margin": "margin", "margin_rows": "int(margin IS NOT NULL)"}, _monthly)
 
 
 def streaming_carrier_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The carrier KPI view recomputed from the merged fact after each batch."""
-    carriers = read_carrier_master(spark, data_dir)
-    root, checkpoint = _where(spark, data_dir, "carrier_kpis")
-    tables = jobs.merge_fact_stream(spark, data_dir, root, checkpoint,
-                                    publish={"streaming_carrier_kpis":
-                                             lambda fact: carrier_kpis(fact, carriers)})
-    return jobs.read_current(spark, tables["streaming_carrier_kpis"])
+    """The carrier KPI view, brought up to date after each batch."""
+    name = "streaming_carrier_kpis"
+    return jobs.merge_fact_stream(spark, data_dir, *_where(spark, data_dir, "carrier_kpis"),
+                                  summaries={name: carrier_summary(read_carrier_master(spark, data_dir))})[name]
 
 
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly sales summary recomputed from the merged fact after each batch."""
-    root, checkpoint = _where(spark, data_dir, "monthly_sales")
-    tables = jobs.merge_fact_stream(spark, data_dir, root, checkpoint,
-                                    publish={"streaming_monthly_sales": monthly_summary})
-    return jobs.read_current(spark, tables["streaming_monthly_sales"])
+    """The monthly sales summary; each batch writes the months it touches."""
+    name = "streaming_monthly_sales"
+    return jobs.merge_fact_stream(spark, data_dir, *_where(spark, data_dir, "monthly_sales"), summaries={name: MONTHLY_SUMMARY})[name]
 
 
 def export_day_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,59 +1,84 @@
 """KPI views for SQL users and the monthly sales reports.
 
-`carrier_kpi_view` and `region_bottleneck_view` are published as replaceable
-temporary views, so SQL users can query them by name.
+`kpi_views_publish` stores the fact and publishes `carrier_kpi_view` and
+`region_bottleneck_view` over the stored tables. The jobs that compute these
+figures from staging publish their results under names of their own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens import schema
+from cargolens import labels
 from cargolens.operators.kpis import carrier_kpis, monthly_summary, monthly_yoy, region_bottlenecks
 from cargolens.operators.sequence import trailing_days_mean
 from cargolens.plans.facts import base_fact, fact
 from cargolens.plans.sqlparts import round_ratio_sql, with_fact, cents_sql
-from cargolens.sources.locations import output_path
-from cargolens.sources.sinks import read_written, write_table
+from cargolens.sources.locations import materialize, output_path
+from cargolens.sources.sinks import write_table
 from cargolens.sources.tables import read_carrier_master
 
 CARRIER_KPI_VIEW_NAME = "carrier_kpi_view"
 REGION_BOTTLENECK_VIEW_NAME = "region_bottleneck_view"
 
+_RATIO = "CAST(round(try_divide(CAST({} AS DECIMAL(20,0)), CAST({} AS DECIMAL(17,0))), 2) AS DECIMAL(10,2))"
 
-def register_kpi_views(spark: SparkSession, fact_df: DataFrame, carriers: DataFrame) -> None:
-    """Publish the carrier and bottleneck views under their names, replacing older ones."""
-    carrier_kpis(fact_df, carriers).createOrReplaceTempView(CARRIER_KPI_VIEW_NAME)
-    region_bottlenecks(fact_df, carriers).createOrReplaceTempView(REGION_BOTTLENECK_VIEW_NAME)
+# Spark resolves the folders each time a view is queried, so the views follow the stored tables.
+_STORED_VIEWS = {
+    CARRIER_KPI_VIEW_NAME: f"""
+SELECT carrier_name, count(order_id) AS total_orders, count_if(status = '{labels.DELIVERED}') AS delivered_orders,
+       count_if(compliance = '{labels.ON_TIME}') AS on_time_orders, count_if(compliance = '{labels.LATE}') AS late_orders,
+       {_RATIO.format(f"100 * count_if(compliance = '{labels.ON_TIME}')", f"count_if(status = '{labels.DELIVERED}')")} AS otdr_pct,
+       {_RATIO.format("sum(actual_days)", "count(actual_days)")} AS avg_actual_days,
+       {_RATIO.format("sum(promised_days)", "count(promised_days)")} AS avg_promised_days, CAST(sum(margin) AS DECIMAL(38,2)) AS total_margin
+FROM parquet.`{{fact}}` JOIN parquet.`{{carriers}}` USING (carrier_id) GROUP BY carrier_name""",
+    REGION_BOTTLENECK_VIEW_NAME: f"""
+SELECT dest_region, carrier_name, count(order_id) AS total_orders, {_RATIO.format("sum(actual_days)", "count(actual_days)")} AS avg_actual_days,
+       {_RATIO.format(f"100 * count_if(compliance = '{labels.LATE}')", "count(order_id)")} AS delay_pct,
+       CAST(sum(shipping_cost) AS DECIMAL(38,2)) AS total_shipping_cost
+FROM parquet.`{{fact}}` JOIN parquet.`{{carriers}}` USING (carrier_id) GROUP BY dest_region, carrier_name
+ORDER BY delay_pct DESC NULLS LAST, dest_region ASC NULLS LAST, carrier_name""",
+}
+
+
+def publish_stored_views(spark: SparkSession, fact_folder: str, carriers_folder: str) -> None:
+    """Publish both KPI views over stored tables; once a table is replaced, they show the new one."""
+    for name, query in _STORED_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(fact=fact_folder, carriers=carriers_folder)}")
 
 
 def carrier_kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per carrier name: order, delivered, on-time and late counts, OTDR %, lead times, margin."""
-    register_kpi_views(spark, base_fact(spark, data_dir), read_carrier_master(spark, data_dir))
-    return spark.table(CARRIER_KPI_VIEW_NAME)
+    """Per carrier name: order, delivered, on-time and late counts, OTDR %, lead times, margin.
+
+    Also published as the view `carrier_kpis_of_staging`.
+    """
+    kpis = carrier_kpis(base_fact(spark, data_dir), read_carrier_master(spark, data_dir))
+    kpis.createOrReplaceTempView("carrier_kpis_of_staging")
+    return kpis
 
 
 def region_bottleneck_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per destination region and carrier name: volume, lead time, delay %, freight; worst first."""
-    register_kpi_views(spark, base_fact(spark, data_dir), read_carrier_master(spark, data_dir))
-    return spark.table(REGION_BOTTLENECK_VIEW_NAME)
+    """Per destination region and carrier name: volume, lead time, delay %, freight; worst first.
 
+    Also published as the view `region_bottlenecks_of_staging`.
+    """
+    bottlenecks = region_bottlenecks(base_fact(spark, data_dir), read_carrier_master(spark, data_dir))
+    bottlenecks.createOrReplaceTempView("region_bottlenecks_of_staging")
+    return bottlenecks
 
-def kpi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact and the carriers, publish both KPI views over the stored tables, and join the views.
 
-    Queries on the views read the stored tables, never staging. Storing the
-    fact again publishes the views anew.
-    """
-    stored = read_written(spark, write_table(fact(spark, data_dir), output_path(spark, data_dir, "kpi_fact")), schema.FACT)
-    carriers = read_written(spark, write_table(read_carrier_master(spark, data_dir), output_path(spark, data_dir, "kpi_carriers")),
-                            schema.CARRIER_MASTER)
-    register_kpi_views(spark, stored, carriers)
+def kpi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact and the carriers, publish both KPI views over the stored tables, and join the views."""
+    folders = output_path(spark, data_dir, "kpi_fact"), output_path(spark, data_dir, "kpi_carriers")
+    write_table(fact(spark, data_dir), folders[0])
+    write_table(read_carrier_master(spark, data_dir), folders[1])
+    publish_stored_views(spark, *folders)
     overall = spark.table(CARRIER_KPI_VIEW_NAME).select(
         "carrier_name", F.col("total_orders").alias("carrier_orders"), F.col("otdr_pct").alias("carrier_otdr_pct"),
         F.col("avg_actual_days").alias("carrier_avg_days"))
-    return spark.table(REGION_BOTTLENECK_VIEW_NAME).join(overall, "carrier_name").select(
+    # Stored, so that the result stays readable when the tables are replaced.
+    return materialize(spark.table(REGION_BOTTLENECK_VIEW_NAME).join(overall, "carrier_name").select(
         "dest_region", "carrier_name", "total_orders", "avg_actual_days", "delay_pct", "total_shipping_cost",
-        "carrier_orders", "carrier_otdr_pct", "carrier_avg_days")
+        "carrier_orders", "carrier_otdr_pct", "carrier_avg_days"))
 
 
 def monthly_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,50 +1,66 @@
-"""Table sinks: versioned whole tables, partition replacement, CSV export.
+"""Table sinks: whole tables that replace earlier ones, partition replacement, CSV export.
 
-A whole table is written as a new version folder, so readers of an earlier
-version keep their files and a failed write leaves the last version current.
+The folder of a table always holds its newest contents alone, for any reader.
+Each write first goes to a version folder beside it, which is never changed
+afterwards: results of earlier runs keep reading their own version, and a
+failed write leaves the table as it was.
 """
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _new_version(path: str) -> str:
-    return f"{path}/v={time.time_ns()}"
+def versions_of(path: str) -> str:
+    """The folder that holds all versions of the table at `path`."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_versions/{name}"
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Write `df` as the newest Parquet version of the table at `path`; returns the version's folder."""
-    version = _new_version(path)
-    df.write.mode("error").parquet(version)
+def replace_table(df: DataFrame, path: str, write: Callable[[DataFrame, str], None],
+                  read: Callable[[str], DataFrame]) -> str:
+    """Write `df` as a new version and make `path` a copy of it; returns the version's folder.
+
+    What `path` held before is moved beside the versions. Nothing is deleted.
+    """
+    stamp = time.time_ns()
+    version, copy = f"{versions_of(path)}/v={stamp}", f"{versions_of(path)}/_copy-{stamp}"
+    write(df, version)
+    write(read(version), copy)
+    jvm = df.sparkSession.sparkContext._jvm
+    folder, old, new = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{versions_of(path)}/_replaced-{stamp}", copy))
+    fs = folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(folder) and not fs.rename(folder, old) or not fs.rename(new, folder):
+        raise OSError(f"could not replace {path}")
     return version
 
 
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """The newest complete version of a table, or the newest one below `before`; None if there is none."""
+def write_table(df: DataFrame, path: str) -> str:
+    """Replace the Parquet table at `path` by `df`; returns the folder of the written version."""
+    return replace_table(df, path, lambda rows, folder: rows.write.mode("error").parquet(folder),
+                         df.sparkSession.read.schema(df.schema).parquet)
+
+
+def latest_version(spark: SparkSession, versions: str) -> int | None:
+    """The newest complete version in a folder of versions; None if there is none."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
+    root = jvm.org.apache.hadoop.fs.Path(versions)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                versions.append(int(name[2:]))
-    return max((v for v in versions if before is None or v < before), default=None)
+    found = [s.getPath() for s in fs.listStatus(root) if s.isDirectory() and s.getPath().getName().startswith("v=")]
+    return max((int(p.getName()[2:]) for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))), default=None)
 
 
 def read_current(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
-    """The newest complete version of a versioned table."""
-    version = latest_version(spark, table)
+    """The newest complete version of a table; later writes to the table leave the result as it is."""
+    version = latest_version(spark, versions_of(table))
     if version is None:
-        raise FileNotFoundError(f"no complete version under {table}")
-    return read_written(spark, f"{table}/v={version}", schema)
+        raise FileNotFoundError(f"no complete version of {table}")
+    return read_written(spark, f"{versions_of(table)}/v={version}", schema)
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -98,13 +114,13 @@ def _replace_in_text(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Export `df` as UTF-8 comma-separated files with a header line, in a new version folder, which is returned.
+    """Replace the UTF-8 comma-separated files at `path`, each with a header line; returns the folder of the written version.
 
     NULL is written as `\\N`; in text, a backslash becomes `\\s` and line breaks `\\n` and `\\r`.
     """
-    version = _new_version(path)
-    _replace_in_text(df, _ESCAPES).write.mode("error").options(**_CSV_OPTIONS).csv(version)
-    return version
+    def write(rows: DataFrame, folder: str) -> None:
+        _replace_in_text(rows, _ESCAPES).write.mode("error").options(**_CSV_OPTIONS).csv(folder)
+    return replace_table(df, path, write, lambda folder: read_csv(df.sparkSession, folder, df.schema))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

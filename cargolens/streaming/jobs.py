@@ -7,27 +7,28 @@ so a stopped and restarted job resumes after the last one.
 
 * `append_staging` uses Spark's file sink, whose commit log makes each batch
   appear exactly once.
-* `first_seen_stream` merges each batch's first row per order into the
-  fact when the order was not seen in an earlier batch (insert-if-new).
-* `merge_fact_stream` merges each batch into a versioned kept-rows table and
-  recomputes the fact from it. Merging keeps the earliest row, which is
-  idempotent, and each batch writes its own version folder, so a batch
-  replayed after a failure rewrites the same result.
+* `first_seen_stream` and `merge_fact_stream` keep one row per order: the first
+  by input order, or the earliest by order date. Each batch appends only the
+  rows that beat what is kept so far, so it costs what the batch holds, and the
+  outcome is the same whatever order the files come in. The least row of each
+  order is taken when the table is read.
+* Summaries of the fact are kept the same way: a batch appends what it adds to
+  and takes from each group, and reading adds it all up.
 * `export_day_counts` counts rows per export day with a lateness watermark.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargolens import schema
-from cargolens.operators.clean import filter_valid, normalize_dates
+from cargolens.operators.clean import default_status, filter_valid, normalize_dates
 from cargolens.operators.dedup import dedup_earliest, dedup_first_seen
 from cargolens.operators.fact import FIRST_SEEN_COLUMNS, derive_order_columns, fact_from_kept
-from cargolens.sources.locations import checkpoint_path, output_path
-from cargolens.sources.sinks import latest_version, read_current
+from cargolens.sources.locations import checkpoint_path, materialize, output_path
 from cargolens.streaming.sources import staging_stream
 
 STAGING_COLUMNS = schema.column_names(schema.STAGING)
@@ -52,96 +53,121 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-_BATCH = T.StructField("batch_id", T.LongType())
-_SEEN_SCHEMA = T.StructType(schema.STAGING.fields + [_BATCH])
-_FIRST_SEEN_STORED = T.StructType(schema.FACT_FIRST_SEEN.fields + [_BATCH])
+def _append(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    # Dynamic overwrite replaces only this batch's partitions, so a batch
+    # replayed after a failure rewrites its own rows and nothing else.
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions, "batch_id").parquet(path))
 
 
-def _write_batch_partition(df: DataFrame, path: str) -> None:
-    # Dynamic overwrite replaces only this batch's partition, so a batch
-    # replayed after a failure rewrites its own rows and nothing else.
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+# Rows of kept orders lie in so many folders by their order id; a batch reads those of its own orders.
+BUCKETS = 64
+_PLACE = [T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())]
+
+
+@dataclass(frozen=True)
+class KeptRows:
+    """A table that keeps one row per order, written as a log of ever better rows.
+
+    least: keeps the best row per order id. rank: the columns that say which row
+    is better, the lowest first. NULL order ids form one order.
+    """
+
+    path: str
+    columns: T.StructType
+    least: Callable[[DataFrame], DataFrame]
+    rank: tuple[str, ...]
+
+    def _log(self, spark: SparkSession) -> DataFrame:
+        if not _exists(spark, self.path):
+            return spark.createDataFrame([], T.StructType(self.columns.fields + _PLACE))
+        return spark.read.schema(T.StructType(self.columns.fields + _PLACE)).parquet(self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.least(self._log(spark).select(*self.columns.names))
+
+    def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the batch's better rows; returns them with sign 1, and the rows they replace with sign -1."""
+        spark, names = rows.sparkSession, self.columns.names
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int")
+        firsts = materialize(self.least(rows).select(*names, bucket.alias("bucket")))
+        touched = [r.bucket for r in firsts.select("bucket").distinct().collect()]
+        earlier = self._log(spark).where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
+        same = F.col("n.order_id").eqNullSafe(F.col("o.order_id"))
+        before = self.least(earlier.alias("o").join(firsts.select("order_id").alias("n"), same, "left_semi").select(*names))
+        rank = [F.struct(*[F.col(f"{side}.{c}") for c in self.rank]) for side in "no"]
+        better = materialize(firsts.alias("n").join(before.withColumn("known", F.lit(True)).alias("o"), same, "left")
+                             .where(F.col("o.known").isNull() | (rank[0] < rank[1]))
+                             .select("n.*", F.when(F.col("o.known"), F.struct(*[F.col(f"o.{c}") for c in names])).alias("old")))
+        _append(better.drop("old"), self.path, batch_id, "bucket")
+        return better.select(*names, F.lit(1).alias("sign")).unionByName(
+            better.where("old IS NOT NULL").select("old.*", F.lit(-1).alias("sign")))
 
 
 def first_seen_stream(spark: SparkSession, data_dir: str, store: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Each order's first staging row as it arrives, then the first-seen validity rule.
 
-    An insert-if-new merge per micro-batch, all of it in Spark SQL: the
-    batch's first row per order (lowest ingest_seq), minus the orders seen in
-    earlier batches, is the batch's new orders. Their first rows go to a
-    seen-orders table, valid or not (an order whose first row is invalid
-    stays lost); the valid ones, with lead times, compliance and margin,
-    are appended to the fact table at `store`. Both tables are partitioned
-    by batch id, and a batch reads only the seen ids of earlier batches, so a
-    replayed batch finds the same new orders. The anti-join reads one column
-    of the seen table. NULL order ids form one order, as in the batch route.
+    First means the lowest ingest_seq: a file that comes late with a lower one
+    replaces the row kept so far. Invalid rows are kept too, as an order whose
+    first row is invalid stays lost.
     """
-    fact_table, seen_table = f"{store}/fact", f"{store}/seen"
+    seen = KeptRows(f"{store}/seen", schema.STAGING, dedup_first_seen, ("ingest_seq",))
+    stream = staging_stream(spark, data_dir, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: seen.merge(batch, batch_id)), checkpoint)
+    return derive_order_columns(filter_valid(normalize_dates(seen.read(spark)))).select(*FIRST_SEEN_COLUMNS)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        firsts = dedup_first_seen(batch.select(*STAGING_COLUMNS))
-        if _exists(session, seen_table):
-            seen = (session.read.schema(_SEEN_SCHEMA).parquet(seen_table)
-                           .filter(F.col("batch_id") < batch_id)
-                           .select(F.col("order_id").alias("_seen_id")))
-            firsts = firsts.join(seen, firsts["order_id"].eqNullSafe(seen["_seen_id"]), "left_anti")
-        _write_batch_partition(firsts.withColumn("batch_id", F.lit(batch_id).cast("long")), seen_table)
-        new = (session.read.schema(_SEEN_SCHEMA).parquet(seen_table).filter(F.col("batch_id") == batch_id)
-                      .select(*STAGING_COLUMNS))
-        kept = derive_order_columns(filter_valid(normalize_dates(new))).select(*FIRST_SEEN_COLUMNS)
-        _write_batch_partition(kept.withColumn("batch_id", F.lit(batch_id).cast("long")), fact_table)
 
-    stream = staging_stream(spark, data_dir, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
-    if not _exists(spark, fact_table):
-        return spark.createDataFrame([], schema.FACT_FIRST_SEEN)
-    return spark.read.schema(_FIRST_SEEN_STORED).parquet(fact_table).select(*FIRST_SEEN_COLUMNS)
+@dataclass(frozen=True)
+class Summary:
+    """Sums over the fact that follow it row by row.
+
+    by: grouping columns; values: SQL of a number per order row, summed up per
+    group; finish: makes the summary of groups, their sums and `order_rows`.
+    """
+
+    by: dict[str, str]
+    values: dict[str, str]
+    finish: Callable[[DataFrame], DataFrame]
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*[F.expr(e).alias(n) for n, e in self.by.items()]).agg(
+            F.sum("sign").alias("order_rows"), *[F.sum(F.expr(f"sign * ({e})")).alias(n) for n, e in self.values.items()])
+
+    def read(self, log: DataFrame) -> DataFrame:
+        return self.finish(log.groupBy(*self.by).agg(*[F.sum(n).alias(n) for n in ("order_rows", *self.values)]).where("order_rows > 0"))
+
+
+_KEPT = T.StructType([T.StructField(f.name, schema.FACT[f.name].dataType if f.name.endswith("_date") else f.dataType) for f in schema.STAGING])
 
 
 def merge_fact_stream(spark: SparkSession, data_dir: str, root: str, checkpoint: str,
-                      publish: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-                      max_files_per_trigger: int | None = None) -> dict[str, str]:
-    """Keep the earliest-route fact current while staging streams in.
-
-    After each batch the kept rows become those of the previous version plus
-    the batch's valid rows, reduced to the earliest row per order; the fact,
-    with customer sequence and moving averages recomputed, is written as a
-    new version, and so is every table in `publish` (name -> function of the
-    fact), which is also published as the global temporary view `name`.
-    Returns the folder of each table; its newest complete version folder
-    holds the current state.
+                      summaries: dict[str, Summary] | None = None,
+                      max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+    """Keep the earliest-route fact, and summaries of it, current while staging streams in.
+
+    A valid row replaces an order's kept row if it has an earlier order date, or
+    the same and a lower ingest_seq. Returns the fact, whose order sequences and
+    moving averages are worked out when it is read, and each summary by its
+    name, under which it is also published as a global temporary view after
+    every batch.
     """
-    publish = publish or {}
-    kept_table, fact_table = f"{root}/kept", f"{root}/fact"
-    tables = {"fact": fact_table, **{name: f"{root}/{name}" for name in publish}}
+    kept, summaries = KeptRows(f"{root}/kept", _KEPT, dedup_earliest, ("order_date", "ingest_seq")), summaries or {}
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        incoming = filter_valid(normalize_dates(batch.select(*STAGING_COLUMNS)))
-        prev = latest_version(session, kept_table, before=batch_id)
-        if prev is not None:
-            incoming = session.read.parquet(f"{kept_table}/v={prev}").unionByName(incoming)
-        kept = dedup_earliest(incoming)
-        kept.write.mode("overwrite").parquet(f"{kept_table}/v={batch_id}")
-        kept = session.read.parquet(f"{kept_table}/v={batch_id}")
-        fact = fact_from_kept(kept)
-        fact.write.mode("overwrite").parquet(f"{fact_table}/v={batch_id}")
-        stored = session.read.schema(schema.FACT).parquet(f"{fact_table}/v={batch_id}")
-        for name, build in publish.items():
-            path = f"{tables[name]}/v={batch_id}"
-            build(stored).write.mode("overwrite").parquet(path)
-            session.read.parquet(path).createOrReplaceGlobalTempView(name)
+    def current(session: SparkSession, name: str) -> DataFrame:
+        summary = summaries[name].read(session.read.parquet(f"{root}/{name}"))
+        summary.createOrReplaceGlobalTempView(name)
+        return summary
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changes = derive_order_columns(default_status(kept.merge(filter_valid(normalize_dates(batch.select(*STAGING_COLUMNS))), batch_id)))
+        for name, summary in summaries.items():
+            _append(summary.changes(changes), f"{root}/{name}", batch_id)
+            current(batch.sparkSession, name)
     stream = staging_stream(spark, data_dir, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
     # A restart without new rows runs no batch, and the views of the last session are gone.
-    for name in publish:
-        if latest_version(spark, tables[name]) is not None:
-            read_current(spark, tables[name]).createOrReplaceGlobalTempView(name)
-    return tables
+    return {"fact": fact_from_kept(kept.read(spark)), **{name: current(spark, name) for name in summaries}}
 
 
 def export_day_counts(spark: SparkSession, data_dir: str, store: str, checkpoint: str,

@@ -2,17 +2,22 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from cargolens import schema
 from cargolens.operators.backlog import backlog_by_day
 from cargolens.operators.dims import build_calendar_of_periods
-from cargolens.operators.evaluate import evaluate, measure_cube
+from cargolens.operators.evaluate import evaluate
 from cargolens.operators.homes import customer_displacement, home_regions
 from cargolens.operators.insights import reallocation_impact, reallocation_scenarios
 from cargolens.operators.models import monthly_sales_forecast
 from cargolens.operators.timeintel import same_day_last_year
 from cargolens.plans import views
-from cargolens.sources.sinks import read_csv, write_csv
+from cargolens.sources.locations import output_path
+from cargolens.sources.original_csv import read_original, write_original
+from cargolens.sources.sinks import read_csv, write_csv, write_table
+from compare import diff, spark_rows
 
 DAY = datetime.date
 ORDER = "carrier_id string, order_date date, promised_date date, delivery_date date, status string"
@@ -94,6 +99,50 @@ def test_views_read_the_stored_fact(spark, sf_small):
     assert sums and all(total == n for (_, total), n in sums.items())
 
 
+def test_views_follow_the_stored_fact(spark, sf_small):
+    """After the fact is replaced, and after the same figures were taken from staging."""
+    result = views.kpi_views_publish(spark, sf_small)
+    before = result.count()
+    stored = spark.read.parquet(output_path(spark, sf_small, "kpi_fact"))
+    assert diff(spark_rows(spark.table("carrier_kpi_view")), spark_rows(views.carrier_kpi_view(spark, sf_small))) == ([], [])
+    assert diff(spark_rows(spark.table("region_bottleneck_view")), spark_rows(views.region_bottleneck_view(spark, sf_small))) == ([], [])
+    write_table(stored.where("carrier_id = 'TRP-01'").limit(100), output_path(spark, sf_small, "kpi_fact"))
+    assert [r.total_orders for r in spark.table("carrier_kpi_view").collect()] == [100]
+    assert sum(r.total_orders for r in spark.table("region_bottleneck_view").collect()) == 100
+    assert result.count() == before
+
+
+def test_a_table_folder_holds_the_newest_rows_only(spark, scratch_dir):
+    path = f"{scratch_dir}/replaced"
+    first = spark.read.parquet(write_table(spark.range(3), path))
+    write_table(spark.range(5, 7), path)
+    assert [r.id for r in spark.read.parquet(path).orderBy("id").collect()] == [5, 6] and first.count() == 3
+    for n in (3, 2):
+        write_csv(spark.range(n), f"{scratch_dir}/replaced_csv")
+    assert spark.read.csv(f"{scratch_dir}/replaced_csv", header=True).count() == 2
+
+
+def test_original_files_keep_awkward_values(spark, scratch_dir):
+    """Made-up customers with every value that a separated file could spoil, and columns in another order."""
+    texts = ["a, b", 'say "x"', '"', "a\nb", "a\r\nb", "a\rb", " pad ", "ñandú", "\\", "\\N", "#", None, "'"]
+    rows = spark.createDataFrame([(f"c{i}", t, t, None if i % 3 else i) for i, t in enumerate(texts)], schema.CUSTOMER_MASTER)
+    path = f"{scratch_dir}/original"
+    for _ in range(2):
+        write_original(rows, path, "customers")
+    assert spark_rows(read_original(spark, path, "customers")) == spark_rows(rows)
+    by_hand = f"{scratch_dir}/by_hand.csv"
+    with open(by_hand, "w", encoding="utf-8-sig", newline="") as file:
+        file.write('region,antiguedad_años,id_cliente,segmento\n"Sur, este",3.0,c1,""\n,"4",c2,"dos\nlíneas"\n')
+    assert spark_rows(read_original(spark, by_hand, "customers")) == {
+        ("c1", None, "Sur, este", 3): 1, ("c2", "dos\nlíneas", None, 4): 1}
+    with open(by_hand, "a") as file:
+        file.write("x,2.5,c3,y\n")
+    with pytest.raises(Exception, match="not a whole number"):
+        read_original(spark, by_hand, "customers").collect()
+    with pytest.raises(KeyError, match="id_producto"):
+        read_original(spark, by_hand, "products")
+
+
 def test_csv_keeps_line_breaks_and_markers(spark, scratch_dir):
     texts = ["a\nb", "a\r\nb", "\\N", "\\n", "\\", "\\s", 'say "x", y', '"', "\\\"", "", None, " pad ", "a\\,b"]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cargolens.operators.fact import build_fact_earliest, build_fact_first_seen
-from cargolens.operators.kpis import carrier_kpis
+from cargolens.operators.kpis import carrier_kpis, monthly_summary
 from cargolens.plans import streams
 from cargolens.sources.tables import read_carrier_master, read_staging
 from cargolens.streaming import jobs
@@ -53,7 +53,8 @@ def test_restarted_streams_match_batch_results(spark, sf_small, scratch_dir, arr
         first = jobs.first_seen_stream(spark, folder, f"{out}/first", f"{out}/ck_first",
                                        max_files_per_trigger=1)
         tables = jobs.merge_fact_stream(spark, folder, f"{out}/merge", f"{out}/ck_merge",
-                                        publish={"carrier_kpis_test": lambda f: carrier_kpis(f, carriers)},
+                                        summaries={"carrier_kpis_test": streams.carrier_summary(carriers),
+                                                   "months_test": streams.MONTHLY_SUMMARY},
                                         max_files_per_trigger=1)
         return appended, first, tables
 
@@ -64,12 +65,13 @@ def test_restarted_streams_match_batch_results(spark, sf_small, scratch_dir, arr
     staging = read_staging(spark, sf_small)
     assert spark_rows(appended) == spark_rows(staging)
     assert spark_rows(first) == spark_rows(build_fact_first_seen(staging))
-    fact = jobs.read_current(spark, tables["fact"])
+    fact = tables["fact"]
     want = build_fact_earliest(staging)
     assert spark_rows(fact.select(*want.columns)) == spark_rows(want)
-    kpis = jobs.read_current(spark, tables["carrier_kpis_test"])
+    kpis = tables["carrier_kpis_test"]
     assert spark_rows(kpis) == spark_rows(carrier_kpis(want, carriers))
     assert spark_rows(spark.table("global_temp.carrier_kpis_test")) == spark_rows(kpis)
+    assert spark_rows(tables["months_test"]) == spark_rows(monthly_summary(want))
 
 
 def test_checkpoint_follows_the_output(spark, sf_small):
@@ -103,6 +105,27 @@ def test_first_seen_stream_with_null_and_repeated_orders_across_batches(spark, o
     assert spark_rows(first) == spark_rows(build_fact_first_seen(read_staging(spark, odd_dir)))
 
 
+def test_files_in_any_order_and_small_batches(spark, sf_small, scratch_dir):
+    """Later rows come first; the last, small file writes only the folders of its own orders."""
+    folder = os.path.join(scratch_dir, "backwards")
+    staging = os.path.join(folder, "shipment_staging.parquet")
+    os.makedirs(staging)
+    table = pq.read_table(os.path.join(sf_small, "shipment_staging.parquet")).sort_by([("ingest_seq", "descending")])
+    for i, part in enumerate((table.slice(0, 2000), table.slice(2000, table.num_rows - 2005), table.slice(table.num_rows - 5))):
+        path = os.path.join(staging, f"part-{i:05d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = os.path.join(scratch_dir, "backwards_streams")
+    first = jobs.first_seen_stream(spark, folder, f"{out}/first", f"{out}/ck_first", max_files_per_trigger=1)
+    merged = jobs.merge_fact_stream(spark, folder, f"{out}/merge", f"{out}/ck_merge", {"months_back": streams.MONTHLY_SUMMARY}, 1)
+    rows = read_staging(spark, sf_small)
+    assert spark_rows(first) == spark_rows(build_fact_first_seen(rows))
+    assert spark_rows(merged["fact"]) == spark_rows(build_fact_earliest(rows))
+    assert spark_rows(merged["months_back"]) == spark_rows(monthly_summary(build_fact_earliest(rows)))
+    written = [d for d, _, files in os.walk(f"{out}/first/seen") if d.endswith("batch_id=2") and files]
+    assert 0 < len(written) <= 5
+
+
 def test_batch_replayed_after_lost_commit_writes_no_duplicates(spark, sf_small, scratch_dir):
     """A batch whose output was written but whose commit was lost runs again on restart."""
     folder = os.path.join(scratch_dir, "replayed")
@@ -121,7 +144,7 @@ def test_batch_replayed_after_lost_commit_writes_no_duplicates(spark, sf_small,
                                        max_files_per_trigger=1)
         tables = jobs.merge_fact_stream(spark, folder, f"{out}/merge", f"{out}/ck_merge",
                                         max_files_per_trigger=1)
-        return first, jobs.read_current(spark, tables["fact"])
+        return first, tables["fact"]
 
     run()
     for ck in ("ck_first", "ck_merge"):
