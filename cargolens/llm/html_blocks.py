@@ -7,7 +7,7 @@ from html import unescape
 #: Comments, elements whose content is no text of the page, tags and declarations.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|button|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^'">]++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.DOTALL | re.IGNORECASE)
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^'">]++|"[^"]*"|'[^']*'|["'])*+)>|<[!?/][^>]*>""", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements that contain blocks, and elements that only begin and end one.
 _CONTAINERS = set("html body main article section nav header footer aside form div ul ol dl table blockquote figure details dialog".split())
@@ -21,6 +21,8 @@ _AWAY = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|co
 _OTHERS = re.compile(r"(?:^|[^a-z])(?:comments?|repl(?:y|ies)|disqus|related|recommend\w*)(?:$|[^a-z])", re.IGNORECASE)
 #: How far a name, or being a form, makes a container boilerplate; an element made for boilerplate counts 1.
 _BY_NAME = 0.75
+#: The same for a part of an article with at most this share of its text: adverts and forms there read like the article.
+_SMALL_PART, _IN_ARTICLE = 1 / 3, 1.5
 _MAIN = re.compile(r"(?:^|[^a-z])(?:article|content|main|post|entry|story|body|text)(?:$|[^a-z])", re.IGNORECASE)
 
 
@@ -29,6 +31,7 @@ class Container:
     """An element around blocks. place: 1 inside an article, down to -1 inside boilerplate, 0 neither.
 
     late: it begins after an article or headline. closed: articles in it are not the page's own.
+    size: characters of text in it. article: the size of the article it is part of.
     """
 
     number: int
@@ -37,6 +40,7 @@ class Container:
     around: "Container | None" = None
     late: bool = False
     size: int = 0
+    article: int = 0
     place: float = 0
     closed: bool = False
 
@@ -58,19 +62,24 @@ def _set_place(c: Container, page_size: int) -> None:
     Names describe parts of a page: they say nothing about the page itself, its
     article, or a container that begins before the article and holds most of the text.
     """
-    c.place, c.closed = c.around.place, c.around.closed
+    c.place, c.closed, c.article = c.around.place, c.around.closed, c.around.article
+    away = c.tag == "form" or bool(_AWAY.search(c.names))
     if c.tag == "main" or c.tag == "article" and not c.closed:
         c.place, c.closed = 1, False
     elif c.tag in _BOILERPLATE:
         c.place, c.closed = -1, True
     elif c.tag in ("html", "body", "article") or c.place < 0:
         c.closed = c.closed or c.tag not in ("html", "body") and bool(_OTHERS.search(c.names))
-    elif (c.late or 2 * c.size <= page_size) and (c.tag == "form" or _AWAY.search(c.names)):
+    elif c.place > 0 and away and c.size <= _SMALL_PART * c.article:
+        c.place, c.closed = -_IN_ARTICLE, bool(_OTHERS.search(c.names))
+    elif (c.late or 2 * c.size <= page_size) and away:
         c.place, c.closed = -_BY_NAME, bool(_OTHERS.search(c.names))
     elif c.tag == "header":
         c.place = c.place or -1
     elif _MAIN.search(c.names):
         c.place = 1
+    if c.place > 0 >= c.around.place:
+        c.article = c.size
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -84,7 +93,8 @@ def page_blocks(html: str) -> list[Block]:
             blocks[-1].parts.append(piece)
             blocks[-1].linked += len(piece) if link else 0
 
-    for m in _MARKUP.finditer(html):
+    # The last tag may be cut off; it ends with the page.
+    for m in _MARKUP.finditer(html + ">"):
         add(html[at:m.start()])
         at = m.end()
         if not m[3]:

@@ -30,7 +30,7 @@ from cargolens.sources.locations import materialize
 
 PERCENT = 80
 #: How far below the limit an estimate from 128 registers may lie: four standard deviations.
-SLACK = 0.14
+SLACK = 0.2
 BLOCK = 4_000
 
 

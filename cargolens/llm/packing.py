@@ -9,8 +9,9 @@ follows from its quantum alone, so every task places its own documents
 without seeing the others, and deficits carry across windows and partitions.
 
 A NULL or empty text is the end id alone. Repeated rows are packed each on
-their own. A NULL source counts as the empty name. The smallest sources beyond
-`MAX_QUEUES` share one queue. The stream's last, incomplete part is cut into
+their own. A NULL source counts as the empty name. Sources named in the targets
+have queues of their own, and so have the `MAX_QUEUES` largest others; the rest,
+each a tiny share of the tokens, follow one another in one queue. The stream's last, incomplete part is cut into
 sequences whose lengths are powers of two, so no sequence needs padding.
 """
 
@@ -30,7 +31,7 @@ from cargolens.sources.locations import materialize
 
 SIZE = 2048
 PACKET = 256
-MAX_QUEUES = 64
+MAX_QUEUES = 1024
 BATCH_ROWS = 1024
 END_ID = 1
 _PARTS = 1024
@@ -118,21 +119,24 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, targets: dict[str, floa
                    size: int = SIZE, packet: int = PACKET) -> DataFrame:
     """One row for each piece of a document: where it comes from and where it lies in the sequences.
 
-    targets: wanted share of each source's tokens; sources not named, and all
-    by default, weigh as much as the tokens they hold.
+    targets: wanted share of each source's tokens. Sources not named divide what is
+    left, and by default all, in proportion to the tokens they hold.
     """
     with arrow_rows(docs.sparkSession, BATCH_ROWS):
         ids = materialize(token_ids(docs, tokenizer_path))
     sums = ids.groupBy("source", "part").agg(F.sum("n_tokens").alias("tokens"))
-    largest = [r.source for r in sums.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-               .orderBy(F.desc("tokens"), "source").limit(MAX_QUEUES - 1).collect()]
-    queue = F.coalesce(F.array_position(F.array(*(F.lit(s) for s in largest)), F.col("source")), F.lit(0)) if largest else F.lit(0)
-    sums = sums.withColumn("queue", F.when(queue > 0, queue - 1).otherwise(len(largest)).cast("int"))
-    totals = [0] * (len(largest) + 1)
+    named = list(targets or {})
+    sources = named + [r.source for r in sums.where(~F.col("source").isin(named)).groupBy("source").agg(F.sum("tokens").alias("tokens"))
+                       .orderBy(F.desc("tokens"), "source").limit(MAX_QUEUES).collect()]
+    queue = F.array_position(F.array(*(F.lit(s) for s in sources)), F.col("source")) if sources else F.lit(0)
+    sums = sums.withColumn("queue", F.when(queue > 0, queue - 1).otherwise(len(sources)).cast("int"))
+    totals = [0] * (len(sources) + 1)
     for row in sums.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect():
         totals[row.queue] = row.tokens
-    shares = None if targets is None else [
-        targets.get(s, t / max(sum(totals), 1)) for s, t in zip([*largest, None], totals)]
+    shares = None
+    if targets:
+        rest, others = max(1 - sum(targets.values()), 0.0), max(sum(totals[len(named):]), 1)
+        shares = [targets.get(s, rest * t / others) for s, t in zip([*sources, None], totals)]
     mixture = Mixture.of(totals, shares, size, packet)
     earlier = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
     # Written first, so that the join knows how small it is.

@@ -1,8 +1,9 @@
 """Token ids of whole texts, with each distinct word encoded once per worker.
 
 Running text repeats its words, and both supported kinds of tokenizer file
-split at white space before they merge, so a text's ids are those of its words
-in turn. Letters and punctuation go straight to the tokenizer's model; every
+split at white space, and between a letter or digit and punctuation, before
+they merge, so a text's ids are those of its words and closing marks in turn.
+Known pieces are looked up by hash, all pieces of many texts at a time. Letters and punctuation go straight to the tokenizer's model; every
 other piece goes through the whole tokenizer. Texts in which white space
 beyond ASCII or special-token marks could tie neighbouring words together are
 encoded whole.
@@ -12,6 +13,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
+from string import ascii_letters, digits
 from unicodedata import is_normalized
 
 import numpy as np
@@ -24,7 +26,12 @@ from cargolens.llm.words import TextSlice, find_words, give_back_memory, text_sl
 _TIED = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<[|]")
 _WHITE = " \t\n\r\x0b\x0c"
 _TAIL = ".,;:!?#$%&*"
-CACHE_PIECES = 250_000
+CACHE_PIECES = 1_000_000
+_BYTES = np.arange(256, dtype=np.uint8)
+_IS_TAIL = np.isin(_BYTES, np.frombuffer(_TAIL.encode(), np.uint8))
+_IS_PLAIN = np.isin(_BYTES, np.frombuffer((ascii_letters + digits).encode(), np.uint8))
+# Second bytes of the letters from U+00C0 to U+00FF, which two signs lie among; their first byte is 0xC3.
+_IS_LATIN = (_BYTES >= 0x80) & (_BYTES < 0xC0) & (_BYTES != 0x97) & (_BYTES != 0xB7)
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -49,8 +56,10 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.lowers = self.tokenizer.normalizer is not None
         self.letters = _byte_letters()
-        self.known: dict[int, bytes | None] = {}
-        self.parts: dict[str, bytes] = {}
+        # Known pieces by ascending hash: where their ids lie, how many (-1: not to be encoded alone), and how often used.
+        self.known = np.zeros(0, np.uint64)
+        self.first, self.count, self.uses = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """The ids of each text by the tokenizer's own call."""
@@ -58,14 +67,11 @@ class WordEncoder:
 
     def _model_ids(self, part: str) -> bytes:
         """Ids of letters or of punctuation, which the tokenizer never joins to their neighbours."""
-        ids = self.parts.get(part)
-        if ids is None:
-            if part.isascii():
-                letters = "\u0120" + part[1:] if part[0] == " " else part
-            else:
-                letters = part.encode().decode("latin-1").translate(self.letters)
-            ids = self.parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
-        return ids
+        if part.isascii():
+            letters = "\u0120" + part[1:] if part[0] == " " else part
+        else:
+            letters = part.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
 
     def _piece_ids(self, piece: str) -> bytes | None:
         """Ids of a word with the white space before it; None if it may be tied to its neighbours."""
@@ -78,29 +84,56 @@ class WordEncoder:
             return ids + self._model_ids(word[len(core):]) if len(core) < len(word) else ids
         return None if _TIED.search(piece) else self.whole([piece])[0]
 
+    def _keep_the_used(self) -> None:
+        """Forget the less used half of the known pieces."""
+        keep = np.sort(np.argpartition(-self.uses, len(self.uses) // 2)[:len(self.uses) // 2])
+        counts = np.maximum(self.count[keep], 0).astype(np.int64)
+        self.ids = self.ids[ragged_places(self.first[keep], counts)]
+        self.known, self.count, self.uses = self.known[keep], self.count[keep], self.uses[keep] // 2
+        self.first = np.cumsum(counts) - counts
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        found = [self._piece_ids(piece) for piece in pieces]
+        counts = np.array([-1 if ids is None else len(ids) // 4 for ids in found], np.int32)
+        at, held = np.searchsorted(self.known, hashes), np.maximum(counts, 0).astype(np.int64)
+        self.known, self.count, self.uses = np.insert(self.known, at, hashes), np.insert(self.count, at, counts), np.insert(self.uses, at, 0)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(held) - held)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join([ids for ids in found if ids]), np.uint32)])
+
+    def _places(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: bytes) -> np.ndarray:
+        """Where each piece stands among the known ones; unknown ones are encoded first."""
+        if len(self.known) > CACHE_PIECES:
+            self._keep_the_used()
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] != hashes) if len(self.known) else np.arange(len(hashes))
+        if len(new):
+            distinct, first = np.unique(hashes[new], return_index=True)
+            self._learn(distinct, [data[a:b].decode("utf-8", "replace") for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist())])
+            at += np.searchsorted(distinct, hashes)
+        self.uses += np.bincount(at, minlength=len(self.known))
+        return at
+
     def _slice_ids(self, texts: TextSlice) -> Iterator[np.ndarray]:
         words = find_words(texts)
-        # A piece ends where a word or a text ends and starts where the last one ended.
-        ends = np.union1d(words.end, texts.offsets[1:])
-        ends = ends[ends > 0]
+        # A piece ends where a word or a text ends, and before marks that close a word; it starts where the last one ended.
+        marks = np.maximum.accumulate(np.where(_IS_TAIL[texts.data], -1, np.arange(len(texts.data))))[words.end - 1] + 1
+        marks = marks[(marks > words.start) & (marks < words.end)]
+        last, second = texts.data[marks - 1], texts.data[np.maximum(marks - 2, 0)]
+        marks = marks[_IS_PLAIN[last] | (second == 0xC3) & _IS_LATIN[last]]
+        is_end = np.zeros(len(texts.data) + 1, bool)
+        is_end[words.end] = is_end[marks] = is_end[texts.offsets] = True
+        is_end[0] = False
+        ends = np.flatnonzero(is_end)
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
-        hashes, at, which = np.unique(texts.span_hashes(starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > CACHE_PIECES:
-            self.known.clear()
-            self.parts.clear()
-        known, data, found = self.known, texts.data.tobytes(), []
-        for h, start, end in zip(hashes.tolist(), starts[at].tolist(), ends[at].tolist()):
-            if h not in known:
-                known[h] = self._piece_ids(data[start:end].decode("utf-8", "replace"))
-            found.append(known[h])
-        tied = np.array([ids is None for ids in found], bool)
-        lengths = np.array([len(ids) // 4 if ids else 0 for ids in found], np.int64)
-        flat = np.frombuffer(b"".join([ids for ids in found if ids]), np.uint32)
-        ids = flat[ragged_places((np.cumsum(lengths) - lengths)[which], lengths[which])]
-        before = np.concatenate([[0], np.cumsum(lengths[which])]).astype(np.int64)
+        data = texts.data.tobytes()
+        at = self._places(texts.span_hashes(starts, ends), starts, ends, data)
+        lengths = self.count[at].astype(np.int64)
+        tied, lengths = lengths < 0, np.maximum(lengths, 0)
+        ids = self.ids[ragged_places(self.first[at], lengths)]
+        before = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
         bounds = before[np.searchsorted(ends, texts.offsets, "right")]
         bounds[0] = 0
-        whole = set((np.searchsorted(texts.offsets, starts[tied[which]], "right") - 1).tolist()) if tied.any() else ()
+        whole = set((np.searchsorted(texts.offsets, starts[tied], "right") - 1).tolist()) if tied.any() else ()
         for row in range(texts.rows):
             if row in whole:
                 text = data[texts.offsets[row]:texts.offsets[row + 1]].decode("utf-8", "replace")

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from cargolens.llm import (context_mixing, decontamination, id_files, main_text, near_duplicates, packing,
                            quality_rules, repeats, secret_scan, sharding)
+from cargolens.llm.html_blocks import page_blocks
 from cargolens.llm.mincut import label
 from cargolens.llm.tokens import WordEncoder
 
@@ -133,6 +135,22 @@ def test_packing_places_every_token_once(docs, nothing):
     assert packing.pack_documents(nothing, tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+def test_packing_mixes_a_hundred_sources_in_every_window(spark):
+    """Each source's tokens keep to its share in every window; every piece holds the ids it names."""
+    path, rng = tokenizer("byte_bpe_50k.json"), random.Random(8)
+    texts = [(i, " ".join(rng.choices(["ship", "grain", "harbour", "é", "noon"], k=60)), f"s{i % 100}") for i in range(600)]
+    targets = {"s7": 0.05, "s99": 0.02}
+    pieces = packing.pack_documents(spark.createDataFrame(texts, "doc_id bigint, text string, source string"), path, targets, 1024, 4).toPandas()
+    encode = Tokenizer.from_file(path)
+    ids = {i: np.array([*encode.encode(t, add_special_tokens=False).ids, 1], "<u4") for i, t, _ in texts}
+    assert all(zlib.crc32(ids[r.doc_id][r.start:r.start + r.length]) == r.ids_crc32 for r in pieces.itertuples())
+    for source, share in targets.items():
+        total = sum(len(ids[i]) for i, _, s in texts if s == source)
+        per_window = pieces[pieces.source == source].groupby("sequence_id").length.sum()
+        lasting = int(total / (share * 1024)) - 1
+        assert lasting > 3 and all(abs(per_window.get(w, 0) - share * 1024) <= 8 for w in range(lasting))
+
+
 def test_near_duplicates_equal_brute_force(docs, nothing):
     sets = {}
     for i, text in enumerate(made_up_texts()):
@@ -173,6 +191,25 @@ def test_main_text_whatever_the_page_is_called(spark):
     assert {r.page_id: r.text for r in found} == dict.fromkeys(range(len(pages)), want)
 
 
+def test_main_text_without_adverts_inside_the_article(spark):
+    """Invented pages with a part between two paragraphs that reads like them."""
+    story = ["The first ship came in at noon, full of grain from the south.", "It left again, empty, the next day, and nobody saw it go."]
+    parts = ["<div class='ad'>Buy the new lamp today, it is bright, cheap and good.</div>",
+             "<form class='newsletter'><p>Get our letter, every week, free of charge.</p></form>",
+             "<div class='cookie-notice'>We use cookies, as all pages do, to know you.</div>", "<div class='chapter'></div>"]
+    pages = [(k, "u", f"<nav><a href=x>Home</a></nav><article><h1>Ships</h1><p>{story[0]}</p>{part}<p>{story[1]}</p></article><footer>x</footer>")
+             for k, part in enumerate(parts)]
+    found = main_text.extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(len(parts)), "\n".join(["Ships", *story]))
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", '<a "', "<script ", "<!", "<p>x", "<b>'"])
+def test_long_broken_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    page_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 30
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(60):
