@@ -52,6 +52,11 @@ class Mixture:
     size: int = SIZE
     packet: int = PACKET
 
+    @property
+    def ahead(self) -> np.ndarray:
+        """What each queue has earned before the first round: spread evenly, so that not all send a packet at once."""
+        return (np.arange(len(self.totals)) * 0.6180339887498949 % 1 * self.packet * _PARTS).astype(np.int64)
+
     @classmethod
     def of(cls, totals: list[int], shares: list[float] | None = None, size: int = SIZE,
            packet: int = PACKET) -> "Mixture":
@@ -62,7 +67,7 @@ class Mixture:
 
     def sent(self, rounds: np.ndarray, queues: np.ndarray | slice) -> np.ndarray:
         """Tokens that queues have sent once so many rounds are over."""
-        packets = rounds * self.quanta[queues] // (self.packet * _PARTS)
+        packets = (rounds * self.quanta[queues] + self.ahead[queues]) // (self.packet * _PARTS)
         return np.minimum(self.totals[queues], packets * self.packet)
 
     def sequences(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,7 +87,7 @@ class Mixture:
         done, on = np.zeros(len(queue), np.int64), np.flatnonzero(length > 0)
         while len(on):
             q, at = queue[on], place[on] + done[on]
-            rounds = -(-(at // self.packet + 1) * self.packet * _PARTS // self.quanta[q])
+            rounds = -((self.ahead[q] - (at // self.packet + 1) * self.packet * _PARTS) // self.quanta[q])
             before, after = (self.sent(r[:, None], slice(None)) for r in (rounds - 1, rounds))
             earlier = np.where(np.arange(len(self.totals)) < q[:, None], after, before).sum(1)
             row = np.arange(len(on))

@@ -144,11 +144,13 @@ def test_packing_mixes_a_hundred_sources_in_every_window(spark):
     encode = Tokenizer.from_file(path)
     ids = {i: np.array([*encode.encode(t, add_special_tokens=False).ids, 1], "<u4") for i, t, _ in texts}
     assert all(zlib.crc32(ids[r.doc_id][r.start:r.start + r.length]) == r.ids_crc32 for r in pieces.itertuples())
-    for source, share in targets.items():
-        total = sum(len(ids[i]) for i, _, s in texts if s == source)
-        per_window = pieces[pieces.source == source].groupby("sequence_id").length.sum()
-        lasting = int(total / (share * 1024)) - 1
-        assert lasting > 3 and all(abs(per_window.get(w, 0) - share * 1024) <= 8 for w in range(lasting))
+    # Until the first of them is used up; windows and rounds may be a few packets apart.
+    lasting = min(int(sum(len(ids[i]) for i, _, s in texts if s == source) / (share * 1024)) - 1 for source, share in targets.items())
+    found = pieces[pieces.sequence_id < lasting].pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
+    assert lasting > 3 and len(found.columns) == 100
+    for source in found.columns:
+        want = 1024 * targets.get(source, 0.93 / 98)
+        assert abs(found[source] - want).max() <= 16, source
 
 
 def test_near_duplicates_equal_brute_force(docs, nothing):
