@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.measures import count_rows
+from cargolens.sources.locations import materialize
 
 
 def exact_quantiles(df: DataFrame, by: list[str], value: str,
@@ -52,8 +53,8 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
 
     Counts come from a hash aggregate with map-side combine, so a key holding
     a third of the rows is summed per partition before the shuffle; the
-    threshold is a scalar subquery over the same input.
+    total is taken from the stored counts.
     """
-    per_key = df.filter(F.col(key).isNotNull()).groupBy(key).agg(count_rows().alias("est_orders"))
-    total = df.select(count_rows()).scalar()
-    return per_key.filter(F.col("est_orders") >= F.lit(min_share) * total)
+    per_key = materialize(df.groupBy(key).agg(count_rows().alias("est_orders")))
+    total = per_key.select(F.sum("est_orders")).scalar()
+    return per_key.filter(F.col(key).isNotNull()).filter(F.col("est_orders") >= F.lit(min_share) * total)

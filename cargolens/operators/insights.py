@@ -16,6 +16,7 @@ from cargolens.functions.measures import (count_rows, delivered_count, delivered
                                           is_delivered, is_late, is_on_time, late_count)
 from cargolens.functions.numeric import div0, mean_or_null, money_sum
 from cargolens.operators.dims import in_calendar
+from cargolens.sources.locations import materialize
 
 OTDR_TARGET = 0.90
 
@@ -47,11 +48,13 @@ def sla_target_gap(fact: DataFrame, by: list[str] | None = None,
                       (otdr - F.lit(target)).alias("gap"), (otdr < F.lit(target)).alias("breach"))
 
 
-def category_profitability(star: DataFrame) -> DataFrame:
-    """Mean freight, sales, margin and margin ratio per product category and subcategory."""
-    agg = star.groupBy("category", "subcategory").agg(
+def category_profitability(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Mean freight, sales, margin and margin ratio per category and subcategory; summed up per product before the join."""
+    per = fact.groupBy("product_id").agg(
         F.sum("shipping_cost").alias("_freight"), F.count("shipping_cost").alias("_freight_n"),
         money_sum("sales_amount").alias("total_sales"), money_sum("margin").alias("operating_margin"))
+    agg = (per.join(products.select("product_id", "category", "subcategory"), "product_id", "left").groupBy("category", "subcategory")
+           .agg(*[F.sum(c).alias(c) for c in ("_freight", "_freight_n", "total_sales", "operating_margin")]))
     return agg.select("category", "subcategory",
                       mean_or_null(F.col("_freight"), F.col("_freight_n")).alias("avg_shipping_cost"),
                       "total_sales", "operating_margin",
@@ -158,13 +161,14 @@ def repeat_order_share(fact: DataFrame) -> DataFrame:
         .withColumn("repeat_share", div0(F.col("repeat_orders"), F.col("total_orders")))
 
 
-def top_products_by_margin(star: DataFrame, k: int = 10) -> DataFrame:
-    """The k products with the highest operating margin in each category."""
-    per = (star.filter(F.col("product_id").isNotNull())
-               .groupBy("category", "product_id")
+def top_products_by_margin(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The k products with the highest operating margin in each category; categories join one row per product."""
+    per = (fact.filter(F.col("product_id").isNotNull())
+               .groupBy("product_id")
                .agg(money_sum("margin").alias("operating_margin"),
                     money_sum("sales_amount").alias("total_sales"))
-               .filter(F.col("operating_margin").isNotNull()))
+               .filter(F.col("operating_margin").isNotNull())
+               .join(products.select("product_id", "category"), "product_id", "left"))
     w = Window.partitionBy("category").orderBy(F.col("operating_margin").desc(),
                                                 F.col("product_id").asc())
     ranked = per.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
@@ -174,15 +178,15 @@ def top_products_by_margin(star: DataFrame, k: int = 10) -> DataFrame:
 def top_customers_by_sales(fact: DataFrame, k: int = 20) -> DataFrame:
     """The k customers with the highest sales, and their share of all sales.
 
-    The top k are taken per partition and merged (TakeOrderedAndProject); the
-    rank window then runs over those k rows only.
+    The total is summed over the stored customers' sales. The top k are taken
+    per partition and merged (TakeOrderedAndProject); the rank window then runs
+    over those k rows only.
     """
-    per = (fact.filter(F.col("customer_id").isNotNull())
-               .groupBy("customer_id").agg(money_sum("sales_amount").alias("total_sales"))
-               .filter(F.col("total_sales").isNotNull()))
+    sales = materialize(fact.groupBy("customer_id").agg(money_sum("sales_amount").alias("total_sales")))
+    per = sales.filter(F.col("customer_id").isNotNull() & F.col("total_sales").isNotNull())
     order = [F.col("total_sales").desc(), F.col("customer_id").asc()]
     top = per.orderBy(*order).limit(k)
-    all_sales = fact.select(money_sum("sales_amount")).scalar()
+    all_sales = sales.select(money_sum("total_sales")).scalar()
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "customer_id", "total_sales",
                          div0(F.col("total_sales"), all_sales).alias("sales_share"))

@@ -54,13 +54,12 @@ def order_time_features(star: DataFrame) -> DataFrame:
 
 
 def _feature_stages() -> list:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC,
                                 outputCol="features")
-    return [*indexers, encoder, assembler]
+    return [indexer, encoder, assembler]
 
 
 # Columns the models read: key, split date, labels and features.
@@ -115,10 +114,10 @@ def monthly_sales_forecast(fact: DataFrame, by: str = "carrier_id", horizon: int
     the group's last twelve months over the twelve before them (1 when the
     earlier year has no sales). Runs on monthly aggregates only.
     """
-    monthly = fact.groupBy(by, F.trunc("order_date", "month").alias("period")).agg(
-        money_sum("sales_amount").alias("sales"))
-    last = fact.select(F.trunc(F.date_sub(F.max("order_date"), stray_days), "month")).scalar()
-    monthly = monthly.where(F.col("period") <= last)
+    monthly = materialize(fact.groupBy(by, F.trunc("order_date", "month").alias("period")).agg(
+        money_sum("sales_amount").alias("sales"), F.max("order_date").alias("order_date")))
+    last = monthly.select(F.trunc(F.date_sub(F.max("order_date"), stray_days), "month")).scalar()
+    monthly = monthly.drop("order_date").where(F.col("period") <= last)
     recent = F.col("period") > F.add_months(last, -12)
     before = (F.col("period") <= F.add_months(last, -12)) & (F.col("period") > F.add_months(last, -24))
     trend = monthly.groupBy(by).agg(

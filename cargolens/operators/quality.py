@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cargolens import labels
 from cargolens.functions.dates import parse_date_text, utc_date
 from cargolens.functions.measures import count_rows
-from cargolens.operators.clean import reject_reason
+from cargolens.operators.clean import is_valid_row, reject_reason
 
 STAGING_VALUE_COLUMNS = [
     "order_id", "customer_id", "product_id", "carrier_id", "dest_region", "sales_amount",
@@ -57,24 +57,23 @@ def duplicate_order_conflicts(staging: DataFrame) -> DataFrame:
 def orphan_references(fact: DataFrame, customers: DataFrame, products: DataFrame,
                       carriers: DataFrame) -> DataFrame:
     """Fact rows and distinct ids missing from each master, and rows with a NULL id."""
-    parts = []
-    for name, key, master in (("customer", "customer_id", customers),
-                              ("product", "product_id", products),
-                              ("carrier", "carrier_id", carriers)):
-        per_id = fact.groupBy(key).agg(count_rows().alias("_rows"))
-        known = master.select(key).distinct().withColumn("_known", F.lit(True))
-        marked = per_id.join(known, key, "left")
-        orphan = F.col(key).isNotNull() & F.col("_known").isNull()
-        parts.append(marked.agg(
-            F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
-            F.count_if(orphan).cast("long").alias("orphan_ids"),
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).cast("long")
-             .alias("null_rows"),
-        ).select(F.lit(name).alias("reference"), "orphan_rows", "orphan_ids", "null_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    masters = {"customer": ("customer_id", customers), "product": ("product_id", products), "carrier": ("carrier_id", carriers)}
+    known = None
+    for name, (key, master) in masters.items():
+        ids = master.select(F.lit(name).alias("reference"), F.col(key).alias("id")).distinct()
+        known = ids if known is None else known.unionByName(ids)
+    # All references are counted in one pass; an id reaches the join as one row.
+    columns = [F.col(key).alias(name) for name, (key, _) in masters.items()]
+    counts = fact.select(*columns).unpivot([], list(masters), "reference", "id").groupBy("reference", "id").agg(count_rows().alias("_rows"))
+    marked = counts.join(known.withColumn("_known", F.lit(True)), ["reference", "id"], "left")
+    orphan = F.col("id").isNotNull() & F.col("_known").isNull()
+    found = marked.groupBy("reference").agg(
+        F.sum(F.when(orphan, F.col("_rows"))).alias("orphan_rows"), F.count_if(orphan).alias("orphan_ids"),
+        F.sum(F.when(F.col("id").isNull(), F.col("_rows"))).alias("null_rows"))
+    # Without orders, every reference still has its row.
+    names = fact.sparkSession.range(1).select(F.explode(F.array(*[F.lit(n) for n in masters])).alias("reference"))
+    return names.join(found, "reference", "left").select(
+        "reference", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("orphan_rows", "orphan_ids", "null_rows")])
 
 
 def quality_summary(staging: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -132,16 +131,17 @@ def late_arrivals(staging: DataFrame, min_lag_days: int = 30) -> DataFrame:
         count_rows().alias("late_rows"), F.max("_lag").cast("int").alias("max_lag_days"))
 
 
-def route_differences(earliest_kept: DataFrame, first_seen_kept: DataFrame) -> DataFrame:
+def route_differences(staging: DataFrame) -> DataFrame:
     """Orders where the two cleaning routes keep different staging rows, or one loses the order.
 
-    Both kept sets are tagged and grouped by order id, so no join is needed and
-    NULL order ids form one group.
+    Both kept rows come from one grouping: the least valid row by order date and
+    ingest_seq, and the least row by ingest_seq, if valid. NULL order ids form one group.
     """
-    a = earliest_kept.select("order_id", F.col("ingest_seq").alias("earliest_seq"),
-                             F.lit(None).cast("long").alias("first_seen_seq"))
-    b = first_seen_kept.select("order_id", F.lit(None).cast("long").alias("earliest_seq"),
-                               F.col("ingest_seq").alias("first_seen_seq"))
-    per = a.unionByName(b).groupBy("order_id").agg(
-        F.max("earliest_seq").alias("earliest_seq"), F.max("first_seen_seq").alias("first_seen_seq"))
-    return per.filter(~F.col("earliest_seq").eqNullSafe(F.col("first_seen_seq")))
+    valid = is_valid_row()
+    typed = staging.select("order_id", "ingest_seq", "sales_amount", parse_date_text(F.col("order_date")).alias("order_date"))
+    per = typed.groupBy("order_id").agg(
+        F.min(F.when(valid, F.struct("order_date", "ingest_seq"))).alias("earliest"),
+        F.min(F.struct(F.col("ingest_seq"), valid.alias("valid"))).alias("first"))
+    kept = per.select("order_id", F.col("earliest.ingest_seq").alias("earliest_seq"),
+                      F.when(F.col("first.valid"), F.col("first.ingest_seq")).alias("first_seen_seq"))
+    return kept.filter(~F.col("earliest_seq").eqNullSafe(F.col("first_seen_seq")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cargolens.functions.measures import delivered_count, delivered_on_time_count
 from cargolens.functions.numeric import div0, money_sum
 from cargolens.operators.dims import CALENDAR_END, CALENDAR_START, in_calendar
+from cargolens.sources.locations import materialize
 
 _GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
@@ -32,18 +33,19 @@ def _periods(grain: str, start: datetime.date, end: datetime.date) -> Column:
     return F.sequence(first, last, step)
 
 
-def period_spine(spark: SparkSession, fact: DataFrame, slice_cols: list[str], grain: str,
+def period_spine(spark: SparkSession, values: DataFrame, slice_cols: list[str], grain: str,
                  start: datetime.date = CALENDAR_START,
                  end: datetime.date = CALENDAR_END) -> DataFrame:
     """One row per observed slice value and calendar period, column `period`."""
-    base = fact.select(*slice_cols).distinct() if slice_cols else spark.range(1).select()
+    base = values.select(*slice_cols).distinct() if slice_cols else spark.range(1).select()
     return base.select(*slice_cols, F.explode(_periods(grain, start, end)).alias("period"))
 
 
 def _aggregate(fact: DataFrame, slice_cols: list[str], grain: str, aggs: list[Column],
                start: datetime.date, end: datetime.date) -> DataFrame:
-    inside = fact.filter(in_calendar(F.col("order_date"), start, end))
-    return inside.groupBy(*slice_cols, _period_of(F.col("order_date"), grain).alias("period")).agg(*aggs)
+    """Sums per slice and period, stored; orders outside the calendar have a NULL period, which joins nothing."""
+    period = F.when(in_calendar(F.col("order_date"), start, end), _period_of(F.col("order_date"), grain))
+    return materialize(fact.groupBy(*slice_cols, period.alias("period")).agg(*aggs))
 
 
 def _attach(spine: DataFrame, values: DataFrame, keys: list[str], shift_months: int = 0,
@@ -74,7 +76,7 @@ def sales_same_period_last_year(spark: SparkSession, fact: DataFrame, slice_cols
     """
     sales = _aggregate(fact, slice_cols, grain, [money_sum("sales_amount").alias("total_sales")],
                        start, end)
-    spine = period_spine(spark, fact, slice_cols, grain, start, end)
+    spine = period_spine(spark, sales, slice_cols, grain, start, end)
     cur = _attach(spine, sales, slice_cols)
     both = _attach(cur, sales, slice_cols, shift_months=12, rename={"total_sales": "sales_sply"})
     growth = div0(F.coalesce(F.col("total_sales"), F.lit(0)) - F.col("sales_sply"), F.col("sales_sply"))
@@ -94,7 +96,7 @@ def otdr_same_period_last_year(spark: SparkSession, fact: DataFrame, slice_cols:
                         start, end)
     ratio = counts.select(*slice_cols, "period",
                           div0(F.col("on_time_orders"), F.col("delivered_orders")).alias("otdr_ratio"))
-    spine = period_spine(spark, fact, slice_cols, grain, start, end)
+    spine = period_spine(spark, counts, slice_cols, grain, start, end)
     cur = _attach(spine, counts, slice_cols)
     both = _attach(cur, ratio, slice_cols, shift_months=12, rename={"otdr_ratio": "otdr_sply_ratio"})
     delivered = F.coalesce(F.col("delivered_orders"), F.lit(0))
@@ -117,7 +119,7 @@ def year_to_date(spark: SparkSession, fact: DataFrame, slice_cols: list[str], gr
     """
     sums = _aggregate(fact, slice_cols, grain, [money_sum("sales_amount").alias("_sales"),
                                                 money_sum("margin").alias("_margin")], start, end)
-    spine = period_spine(spark, fact, slice_cols, grain, start, end)
+    spine = period_spine(spark, sums, slice_cols, grain, start, end)
     filled = _attach(spine, sums, slice_cols)
     running = Window.partitionBy(*slice_cols, F.year("period")).orderBy("period") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -135,7 +137,7 @@ def same_day_last_year(spark: SparkSession, fact: DataFrame, start: datetime.dat
     """
     daily = _aggregate(fact, [], "day", [money_sum("sales_amount").alias("total_sales"), div0(
         delivered_on_time_count(), delivered_count()).alias("otdr_ratio")], start, end)
-    days = _attach(period_spine(spark, fact, [], "day", start, end), daily, [])
+    days = _attach(period_spine(spark, daily, [], "day", start, end), daily, [])
     both = _attach(days, daily, [], shift_months=12,
                    rename={"total_sales": "sales_sply", "otdr_ratio": "otdr_sply_ratio"})
     otdr, sply = (F.coalesce(c, F.lit(0.0)) for c in ("otdr_ratio", "otdr_sply_ratio"))

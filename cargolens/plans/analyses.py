@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cargolens.operators import insights
 from cargolens.operators.backlog import backlog_by_day
 from cargolens.operators.homes import customer_displacement, home_regions
-from cargolens.plans.dimensions import dim_customer, star
+from cargolens.plans.dimensions import dim_customer, dim_product
 from cargolens.plans.facts import base_fact, fact
 from cargolens.plans.sqlparts import PRODUCT_DIM_SQL, div0_sql, with_fact
 from cargolens.sources.locations import materialize, output_path
@@ -25,7 +25,7 @@ def sla_target_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.category_profitability(star(spark, data_dir))
+    return insights.category_profitability(base_fact(spark, data_dir), dim_product(spark, data_dir))
 
 
 def reallocation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def repeat_order_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def top_products_by_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.top_products_by_margin(star(spark, data_dir))
+    return insights.top_products_by_margin(base_fact(spark, data_dir), dim_product(spark, data_dir))
 
 
 def top_customers_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:

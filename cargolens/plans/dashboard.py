@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cargolens import labels
 from cargolens.operators.evaluate import evaluate, measure_cube, measures_from, merged_parts, summarize
-from cargolens.plans.dimensions import sliced_fact, star
+from cargolens.plans.dimensions import dim_customer, dim_product, sliced_fact
 from cargolens.plans.facts import base_fact
 from cargolens.plans.sqlparts import (CUSTOMER_DIM_SQL, MEASURES_SQL, PRODUCT_DIM_SQL, div0_sql,
                                       with_fact)
@@ -19,6 +19,12 @@ def _year_month(df: DataFrame) -> DataFrame:
                            "month": F.month("order_date").cast("int")})
 
 
+def _by_attributes(orders: DataFrame, key: str, dimension: DataFrame, by: list[str]) -> DataFrame:
+    """Measures by attributes of a dimension, which meets one row of sums per key instead of the orders."""
+    parts = summarize(orders, [key]).join(dimension.select(key, *by), key, "left")
+    return measures_from(parts.groupBy(*by).agg(*merged_parts()), by)
+
+
 def measures_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen measures over the whole order fact."""
     return evaluate(base_fact(spark, data_dir))
@@ -38,11 +44,14 @@ def measures_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measures_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate(star(spark, data_dir), ["segment", "customer_region"])
+    """Measures per segment and home region; orders are summed up per customer before the join."""
+    customers = dim_customer(spark, data_dir).select("customer_id", "segment", F.col("region").alias("customer_region"))
+    return _by_attributes(base_fact(spark, data_dir), "customer_id", customers, ["segment", "customer_region"])
 
 
 def measures_by_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate(star(spark, data_dir), ["category", "subcategory"])
+    """Measures per category and subcategory; orders are summed up per product before the join."""
+    return _by_attributes(base_fact(spark, data_dir), "product_id", dim_product(spark, data_dir), ["category", "subcategory"])
 
 
 def measures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

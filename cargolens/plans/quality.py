@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import quality
-from cargolens.operators.fact import kept_rows_earliest, kept_rows_first_seen
 from cargolens.plans.dimensions import dim_carrier, dim_customer
 from cargolens.plans.facts import base_fact
 from cargolens.plans.sqlparts import (CUSTOMER_DIM_SQL, FACT_EARLIEST_SQL, TYPED_STAGING_SQL,
@@ -54,8 +53,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_build_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders where the two cleaning routes keep different staging rows or one loses the order."""
-    staging = read_staging(spark, data_dir)
-    return quality.route_differences(kept_rows_earliest(staging), kept_rows_first_seen(staging))
+    return quality.route_differences(read_staging(spark, data_dir))
 
 
 STAGING_INGEST_VALIDATION_SQL = f"""
