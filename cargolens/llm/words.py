@@ -5,6 +5,7 @@ UTF-8 character. All functions work on a slice of rows whose texts lie one
 after another in one byte array; nothing is computed per word in Python.
 """
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ _BYTES = np.arange(256, dtype=np.uint8)
 _WHITE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES)
 _VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library of most Linux systems has it
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -90,6 +92,8 @@ def give_back_memory() -> None:
     """Return freed memory to the system: workers stay alive, idle ones too, beside the JVM."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
