@@ -136,6 +136,14 @@ def window_hashes(hashes: np.ndarray, row: np.ndarray, size: int) -> tuple[np.nd
     return starts, mix(total[starts])
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the words from each start to its end, from the words' own hashes; equal runs have equal hashes."""
+    up, down = _powers_to(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:len(hashes)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def cover(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     """Which of n words lie in a window of `size` words that begins at one of `starts`."""
     change = np.zeros(n + 1, np.int32)

@@ -17,6 +17,7 @@ from cargolens.llm import (context_mixing, decontamination, id_files, main_text,
 from cargolens.llm.html_blocks import page_blocks
 from cargolens.llm.mincut import label
 from cargolens.llm.tokens import WordEncoder
+from cargolens.llm.words import text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, source string, n int, kept boolean, row int"
@@ -224,9 +225,9 @@ def test_minimum_cut_equals_brute_force():
         assert cost(label(lean, edges)) == pytest.approx(best)
 
 
-def test_repeats_equal_brute_force(docs, nothing):
-    seen, found = set(), by_id(repeats.drop_repeats(docs))
-    for i, text in enumerate(made_up_texts()):
+def check_repeats(found: dict, texts: list[str | None]) -> None:
+    seen = set()
+    for i, text in enumerate(texts):
         words, gone = WORD.findall(text or ""), set()
         for k in range(len(words) - 19):
             run = tuple(words[k:k + 20])
@@ -235,9 +236,47 @@ def test_repeats_equal_brute_force(docs, nothing):
             seen.add(run)
         assert found[i].kept == " ".join(w for k, w in enumerate(words) if k not in gone)
         assert (found[i].n_words, found[i].n_removed) == (len(words), len(gone))
+
+
+def test_repeats_equal_brute_force(docs, nothing):
+    check_repeats(by_id(repeats.drop_repeats(docs)), made_up_texts())
     assert repeats.drop_repeats(nothing).count() == 0
 
 
+def test_repeats_of_passages_cut_anywhere(spark):
+    """Texts pieced together from stretches of earlier ones, so that neighbours of a passage come from different texts."""
+    rng = random.Random(11)
+    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(200)) for _ in range(12)]
+    for _ in range(150):
+        parts = []
+        for _ in range(rng.randint(1, 7)):
+            words = rng.choice(texts).split()
+            start = rng.randrange(len(words))
+            parts += words[start:start + rng.randint(8, 70)] + [f"new{rng.randrange(9999)}"] * rng.randint(0, 2)
+        texts.append("  ".join(parts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    check_repeats(by_id(repeats.drop_repeats(docs)), texts)
+
+
+def test_equal_hashes_of_different_words_remove_nothing(spark, monkeypatch):
+    """The second text is proposed as a copy of the first, as if all hashes were equal; only its real copy goes."""
+    first, other = (" ".join(f"{letter}{k}" for k in range(60)) for letter in "ab")
+    texts = [first, f"{other} {' '.join(first.split()[5:30])}"]
+    whole = [int(repeats._text_hashes(next(text_slices(pa.array([t]))))[0]) for t in texts]
+    proposed = spark.createDataFrame([(1, 0, whole[0], 0, 0, 31), (1, 0, whole[0], 55, 5, 29)],
+                                     "doc bigint, source bigint, text bigint, shift int, low int, high int")
+    monkeypatch.setattr(repeats, "matches", lambda docs: proposed)
+    found = by_id(repeats.drop_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert (found[0].n_removed, found[1].n_removed, found[1].kept) == (0, 25, other)
+
+
+def test_repeated_ids_lose_only_their_own_repeats(spark):
+    words = [f"w{k}" for k in range(200)]
+    rows = [(1, " ".join(words[:40])), (5, " ".join(words[100:103] + words[:30])), (5, " ".join(words[140:200])), (None, " ".join(words[150:175]))]
+    found = repeats.drop_repeats(spark.createDataFrame(rows + rows[:1], "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [(0, 25, 0), (1, 40, 0), (1, 40, 0), (5, 33, 30), (5, 60, 25)]
+
+
 def test_language_model_scores(docs, nothing):
     held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
     tokens = {i: [*WORD.findall(low(t)), None] for i, t in enumerate(made_up_texts())}
