@@ -1,5 +1,6 @@
 """Text operators against brute force on small made-up tables with odd rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -90,6 +91,25 @@ def test_secrets_by_rule_and_by_network(spark, nothing):
     assert secret_scan.fit_secret_net(nothing) is None
 
 
+def test_rule_spans_equal_their_definition(spark):
+    # Random pieces of text that look like credentials, made up for the test.
+    rng = random.Random(6)
+    piece = lambda letters, n: "".join(rng.choices(letters, k=n))
+    makers = [lambda: rng.choice(["Password", "api_key", "APIKEY", "token", "secret", "passwd"]) + rng.choice(["=", ": ", '" : "', " "])
+              + piece("abcXYZ019+/_.=-", rng.randint(3, 9)), lambda: "AKIA" + piece("ABCZ0189", rng.randint(13, 19)),
+              lambda: piece("0123456789abcdef", rng.randint(20, 28)), lambda: piece("é🙂 \n,word", 6)]
+    texts = ["".join(rng.choice(makers)() + rng.choice(["", " ", "\n"]) for _ in range(rng.randint(0, 12))) for _ in range(200)]
+    found = by_id(secret_scan.scan_documents(spark.createDataFrame([*enumerate(texts), (200, None)], "doc_id bigint, text string"), None))
+    name = r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
+    kinds = [("assign", name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    for i, text in enumerate([*texts, ""]):
+        spans = sorted((m.start(), k, m.end()) for k, (_, pattern, group, least) in enumerate(kinds)
+                       for m in re.finditer(pattern, text) if len(m[group]) >= least)
+        listed = ",".join(f"{kinds[k][0]}:{s}:{e}" for s, k, e in spans)
+        assert (found[i].spans, found[i].base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert [found[i].n_assign, found[i].n_access, found[i].n_hex] == [sum(s[1] == k for s in spans) for k in range(3)]
+
+
 def test_keys_without_digits_reach_the_network(spark):
     # All credentials here are made up for the test.
     rng = random.Random(4)
@@ -115,6 +135,18 @@ def test_shards_fit_their_limit(docs, nothing, scratch_dir):
     assert sharding.assign_shards(nothing).count() == 0
 
 
+def test_shards_split_only_where_they_must(docs):
+    """Equal to splitting one bucket after another on its next bit."""
+    sized = [(f"{r.h & (1 << 64) - 1:064b}", r.doc_id, len((r.text or "").encode()))
+             for r in docs.selectExpr("xxhash64(doc_id) AS h", "doc_id", "text").collect()]
+
+    def split(rows: list, depth: int) -> dict:
+        if sum(n for _, _, n in rows) <= 3000 or len({h for h, _, _ in rows}) == 1:
+            return {doc: h[:depth] for h, doc, _ in rows}
+        return {d: s for bit in "01" for d, s in split([r for r in rows if r[0][depth] == bit], depth + 1).items()}
+    assert {r.doc_id: r.shard for r in sharding.assign_shards(docs, 3000).collect()} == split(sized, 0)
+
+
 def test_word_encoder_equals_the_tokenizer():
     texts = [*made_up_texts(), "don't  we'll\r\n x's ½ ²³ 1,234.5", "İstanbul ΣΑΣ é", "a  \n b", "<|endoftext|>", "日本語 テスト。🙂"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
