@@ -3,9 +3,10 @@
 Frequent words have binary codes whose lengths follow their counts. Each bit of
 a code is predicted from hashed contexts: the code's bits so far, alone and
 with the last one and two words. The statistics of all training documents fill
-the contexts' tables; an online learner mixes the predictions with weights
-that a gate picks by how much each context has seen, and a last table corrects
-the mixed probability by what followed such probabilities before. A rare word
+the contexts' tables; the predictions are mixed with weights that a gate picks
+by how much each context has seen, and a last table corrects the mixed
+probability by what followed such probabilities before. Weights and
+corrections are learned from all training documents too. A rare word
 is an escape code and its own share of all rare words.
 
 Documents are held out if crc32 of their doc_id as text, modulo FOLDS, is
@@ -15,15 +16,14 @@ the empty text. Repeated rows are scored, and learned from, each on their own.
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cargolens.llm.sampling import hashed_sample
 from cargolens.llm.tokens import ragged_places
 from cargolens.llm.words import TextSlice, find_words, mix, text_slices
 from cargolens.sources.locations import materialize
@@ -32,7 +32,6 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 HEAD_WORDS = 1 << 14
 TABLE_BITS = 21
 CONTEXTS = 3
-FIT_DOCUMENTS = 1_000
 _BLOCK_BITS = 14
 _END = np.uint64(0x5E7D)
 #: How much a slot has seen, by its larger count; any count from the last on is the same.
@@ -155,26 +154,33 @@ class Mixer:
         mixed *= np.float32(1) - np.float32(2) * bit
         return np.log1p(np.exp(mixed, out=mixed), out=mixed) * np.float32(1 / np.log(2))
 
-    def learn(self, seen: np.ndarray, slots: np.ndarray, bit: np.ndarray, step: float = 0.02, batch: int = 4096) -> None:
-        """Adapt the gates' weights in short batches, then learn the correction from the same bits.
-
-        seen: zeros and ones in each slot; the bits' own counts are taken back first.
-        """
-        packed = []
-        for k in range(CONTEXTS):
-            zeros, ones = seen[k, slots[k]].T
-            packed.append(self.pack(zeros - ((bit == 0) & (zeros > 0)), ones - ((bit == 1) & (ones > 0))))
-        odds, gate = self.inputs(packed)
-        for at in range(0, len(bit), batch):
-            x, g = odds[:, at:at + batch], gate[at:at + batch]
-            error = bit[at:at + batch] - 1 / (1 + np.exp(-self.mixed(x, g)))
-            count = np.bincount(g, minlength=GATES)
-            for k in range(CONTEXTS):
-                self.weights[k] += (step * np.bincount(g, error * x[k], GATES) / np.sqrt(np.maximum(count, 1))).astype(np.float32)
-        mixed = self.mixed(odds, gate)
-        cell, guess = self.cell(mixed, gate), 1 / (1 + np.exp(-mixed))
-        size = GATES * _BINS
-        ones, hoped, n = np.bincount(cell, bit, size), np.bincount(cell, guess, size), np.bincount(cell, minlength=size)
+    def slopes(self, odds: np.ndarray, gate: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        """For each gate, the slope and the curvature of the bits' log likelihood by its weights; they add up over documents."""
+        guess = self.mixed(odds, gate)
+        guess = 1 / (1 + np.exp(-guess, out=guess))
+        order = np.argsort(gate.astype(np.uint8), kind="stable")
+        ends = np.cumsum(np.bincount(gate, minlength=GATES))
+        odds, guess, bit = odds[:, order], guess[order], bit[order]
+        error, spread, sums = bit - guess, odds * (guess * (1 - guess)), np.zeros((CONTEXTS + CONTEXTS ** 2, GATES))
+        for g, (lo, hi) in enumerate(zip(np.append(0, ends), ends)):
+            sums[:CONTEXTS, g] = np.einsum("kn,n->k", odds[:, lo:hi], error[lo:hi], dtype=np.float64)
+            sums[CONTEXTS:, g] = np.einsum("in,kn->ik", spread[:, lo:hi], odds[:, lo:hi], dtype=np.float64).ravel()
+        return sums
+
+    def adapt(self, sums: np.ndarray) -> None:
+        """Move each gate's weights to the best ones by a Newton step; gates with few bits stay near where they are."""
+        slope, curve = sums[:CONTEXTS].T, sums[CONTEXTS:].T.reshape(GATES, CONTEXTS, CONTEXTS)
+        self.weights += np.linalg.solve(curve + 10 * np.eye(CONTEXTS), slope[..., None])[..., 0].T.astype(np.float32)
+
+    def outcomes(self, odds: np.ndarray, gate: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        """Ones, expected ones and bits in each cell of the correction; they add up over documents."""
+        mixed, size = self.mixed(odds, gate), GATES * _BINS
+        cell = self.cell(mixed, gate).astype(np.int64)
+        zeros, ones = np.bincount(cell * 2 + bit, minlength=2 * size).reshape(size, 2).T
+        return np.stack([ones, np.bincount(cell, 1 / (1 + np.exp(-mixed)), size), zeros + ones])
+
+    def correct(self, sums: np.ndarray) -> None:
+        ones, hoped, n = sums
         share, hope = (ones + 20 * (hoped + 1e-6) / (n + 2e-6)) / (n + 20), (hoped + 1e-6) / (n + 2e-6)
         odds_of = lambda p: np.log(np.clip(p, 1e-7, 1 - 1e-7) / (1 - np.clip(p, 1e-7, 1 - 1e-7)))
         self.correction = np.where(n > 0, odds_of(share) - odds_of(hope), 0).astype(np.float32)
@@ -232,17 +238,36 @@ def context_tables(docs: DataFrame, codes: Codes) -> np.ndarray:
     return table.reshape(CONTEXTS, 1 << TABLE_BITS, 2)
 
 
-def fit_mixer(docs: DataFrame, codes: Codes, fit_documents: int = FIT_DOCUMENTS) -> Mixer:
-    """Gather the tables from all training documents and learn the mixing on at most `fit_documents` of them."""
+def _sum_over_bits(docs: DataFrame, shared: Broadcast, measure: Callable[..., np.ndarray], like: tuple[int, int]) -> np.ndarray:
+    """Add up `measure` of the log odds, gates and values of every code bit of all training documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (codes, others), total = shared.value, np.zeros(like)
+        for batch in batches:
+            for texts in text_slices(_training(batch).column("text"), 1 << 20):
+                bit, slots, _, _ = code_bits(codes, *token_hashes(texts))
+                if len(bit):
+                    total += measure(*Mixer.inputs([others[k][slots[k] * 2 + bit] for k in range(CONTEXTS)]), bit)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "total"])
+    total = np.zeros(like)
+    for place, found in docs.mapInArrow(run, "place bigint, total double").groupBy("place").agg(F.sum("total")).collect():
+        total.flat[place] = found
+    return total
+
+
+def fit_mixer(docs: DataFrame, codes: Codes) -> Mixer:
+    """Gather the tables, then learn the mixing weights and their correction, each from all training documents."""
     seen = context_tables(docs, codes)
     mixer = Mixer(np.stack([Mixer.pack(*table.T) for table in seen]), np.full((CONTEXTS, GATES), 0.4, np.float32),
                   np.zeros(GATES * _BINS, np.float32))
-    sample = hashed_sample(docs, ["doc_id"], fit_documents).limit(fit_documents).toArrow()
-    for batch in sample.to_batches():
-        for texts in text_slices(_training(batch).column("text"), 1 << 20):
-            bit, slots, _, _ = code_bits(codes, *token_hashes(texts))
-            if len(bit):
-                mixer.learn(seen, slots, bit)
+    # What the other bits say: each slot without one zero, then without one, for bits of that value.
+    others = [np.stack([Mixer.pack(np.maximum(zeros - 1, 0), ones), Mixer.pack(zeros, np.maximum(ones - 1, 0))], axis=1).ravel()
+              for zeros, ones in (table.T for table in seen)]
+    del seen
+    shared = docs.sparkSession.sparkContext.broadcast((codes, others))
+    start = Mixer(None, mixer.weights.copy(), mixer.correction)
+    mixer.adapt(_sum_over_bits(docs, shared, start.slopes, (CONTEXTS + CONTEXTS ** 2, GATES)))
+    adapted = Mixer(None, mixer.weights, mixer.correction)
+    mixer.correct(_sum_over_bits(docs, shared, adapted.outcomes, (3, GATES * _BINS)))
     return mixer
 
 

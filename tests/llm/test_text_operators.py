@@ -334,6 +334,17 @@ def test_contexts_keep_large_counts(spark):
     assert abs(context_mixing.Mixer.pack(*first) >> 2) / 512 == pytest.approx(np.log(9), abs=0.01)
 
 
+def test_mixing_is_learned_from_every_training_document(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"the w{i % 7} of w{i % 3}") for i in range(1_500)], "doc_id bigint, text string")
+    counts, sums = context_mixing.token_counts(docs).toPandas(), []
+    codes = context_mixing.Codes.of(counts.token.to_numpy().view(np.uint64), counts.n.to_numpy(), counts.n.sum())
+    correct = context_mixing.Mixer.correct
+    monkeypatch.setattr(context_mixing.Mixer, "correct", lambda mixer, found: (sums.append(found), correct(mixer, found)))
+    mixer = context_mixing.fit_mixer(docs, codes)
+    bits = np.diff(codes.first)[codes.places(counts.token.to_numpy().view(np.uint64))] @ counts.n.to_numpy()
+    assert sums[0][2].sum() == bits and np.isfinite(mixer.weights).all() and (mixer.weights != np.float32(0.4)).any()
+
+
 def test_id_files_round_trip(docs, nothing, scratch_dir):
     folder = f"file://{scratch_dir}/ids-{os.urandom(4).hex()}"
     found = sorted(id_files.read_id_files(id_files.write_id_files(docs, tokenizer("word_bpe_49k.json"), folder)).collect(), key=lambda r: r.doc_id)
