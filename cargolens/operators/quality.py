@@ -45,11 +45,15 @@ def duplicate_order_conflicts(staging: DataFrame) -> DataFrame:
     """Orders exported more than once with differing values.
 
     A version is a distinct combination of the twelve value columns, compared
-    NULL-safely (a struct with NULL fields is itself a value).
+    NULL-safely. Versions are told apart by a 128-bit hash, so that grouping
+    holds two numbers for each of them and not all its text.
     """
-    version = F.struct(*STAGING_VALUE_COLUMNS)
-    agg = staging.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        count_rows().alias("staging_rows"), F.count_distinct(version).alias("versions"),
+    # Hashing skips NULL, so each value comes with whether it is NULL.
+    values = [part for c in STAGING_VALUE_COLUMNS for part in (F.col(c).isNull(), F.col(c))]
+    hashed = staging.filter(F.col("order_id").isNotNull()).select(
+        "order_id", "ingest_seq", F.xxhash64(*values).alias("_hash"), F.xxhash64(F.lit(1), *values).alias("_other_hash"))
+    agg = hashed.groupBy("order_id").agg(
+        count_rows().alias("staging_rows"), F.count_distinct("_hash", "_other_hash").alias("versions"),
         F.min("ingest_seq").alias("first_seq"), F.max("ingest_seq").alias("last_seq"))
     return agg.filter(F.col("versions") > 1)
 

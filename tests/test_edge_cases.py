@@ -13,6 +13,7 @@ from cargolens import schema
 from cargolens.operators.evaluate import evaluate
 from cargolens.operators.fact import build_fact_earliest, build_fact_first_seen
 from cargolens.operators.kpis import carrier_kpis, region_bottlenecks
+from cargolens.operators.quality import duplicate_order_conflicts
 
 ROWS = [
     (1, "A", "C1", "P1", "K1", "Norte", "100.00", "10.00", "50.00", "2024-01-10", "2024-01-13", "2024-01-13", "Entregado"),
@@ -122,3 +123,15 @@ def test_grand_total_measures(staging):
     assert m.avg_delivery_days == pytest.approx(22 / 6)
     assert m.avg_promised_days == pytest.approx(26 / 7)
     assert m.avg_delay_days == pytest.approx(7 / 3)
+
+
+def test_versions_of_an_order_are_counted_from_hashes_that_tell_nulls_apart(spark):
+    # Made up for the test: equal values in different columns, a verbatim copy, and an order without an id.
+    rows = [(1, "A", "5.00", None), (2, "A", None, "5.00"), (2, "A", None, "5.00"), (3, "B", "5.00", None), (3, "B", "5.00", None),
+            (4, None, "1.00", None), (5, None, "2.00", None)]
+    staging = spark.createDataFrame([(seq, order, *[None] * 4, _dec(sales), _dec(cost), *[None] * 6) for seq, order, sales, cost in rows],
+                                    schema.STAGING)
+    found = duplicate_order_conflicts(staging)
+    assert [tuple(r) for r in found.collect()] == [("A", 3, 2, 1, 2)]
+    held = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "struct(" not in held
