@@ -1,6 +1,6 @@
 """A small character convolutional network in numpy, for tokens with their surroundings."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -12,6 +12,7 @@ FILTERS = 24
 EMBEDDING = 8
 #: Character classes: each ASCII character itself; any other character is class 1, no character class 0.
 CLASSES = 128
+_WEIGHTS = ("embedding", "kernel", "bias", "weights", "offset")
 
 
 def windows(tokens: list[tuple[str, int, int]]) -> np.ndarray:
@@ -65,36 +66,42 @@ class CharNet:
         return self.scores(rows) >= self.threshold
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, min_recall: float, max_false_rate: float,
-            epochs: int = 6, seed: int = 3) -> "CharNet":
-        """Train on four fifths of the rows and set the threshold on the rest.
+    def start(cls, seed: int = 3) -> "CharNet":
+        """An untrained network."""
+        rng = np.random.default_rng(seed)
+        return cls(rng.normal(0, 0.5, (CLASSES, EMBEDDING)), rng.normal(0, 0.2, (KERNEL * EMBEDDING, FILTERS)),
+                   np.zeros(FILTERS), rng.normal(0, 0.1, 2 * FILTERS), 0.0)
+
+    def values(self) -> np.ndarray:
+        """All weights in one row, so that networks can be averaged."""
+        return np.concatenate([np.ravel(getattr(self, name)) for name in _WEIGHTS])
+
+    def with_values(self, values: np.ndarray) -> "CharNet":
+        """The network with these weights."""
+        parts = np.split(values, np.cumsum([np.size(getattr(self, name)) for name in _WEIGHTS])[:-1])
+        shaped = {name: part.reshape(np.shape(getattr(self, name))) for name, part in zip(_WEIGHTS, parts)}
+        return replace(self, **shaped | {"offset": float(shaped["offset"])})
 
-        The threshold is the highest that finds `min_recall` of the held-out
-        secrets; it rises further only while it accepts more than
-        `max_false_rate` of the ordinary tokens and recall holds.
+    def pass_over(self, rows: np.ndarray, labels: np.ndarray, slopes: np.ndarray, shares: tuple[float, float],
+                  seed: int) -> tuple["CharNet", np.ndarray]:
+        """The network after it has learned from every row once, and the squared slopes summed up so far.
+
+        slopes: those of earlier passes, which shorten the steps. shares: how much
+        an ordinary token and a secret count, so that both kinds weigh the same.
         """
-        rng = np.random.default_rng(seed)
+        rng, net = np.random.default_rng(seed), replace(self)
+        sums = self.with_values(slopes)
+        steps = {name: np.atleast_1d(getattr(sums, name)).astype(float) for name in _WEIGHTS}
         order = rng.permutation(len(rows))
-        held, train = order[::5], np.setdiff1d(order, order[::5])
-        net = cls(rng.normal(0, 0.5, (CLASSES, EMBEDDING)), rng.normal(0, 0.2, (KERNEL * EMBEDDING, FILTERS)),
-                  np.zeros(FILTERS), rng.normal(0, 0.1, 2 * FILTERS), 0.0)
-        steps = {k: np.full_like(np.atleast_1d(getattr(net, k)), 1e-6, dtype=float)
-                 for k in ("embedding", "kernel", "bias", "weights", "offset")}
-        for _ in range(epochs):
-            rng.shuffle(train)
-            for at in range(0, len(train), 128):
-                here = train[at:at + 128]
-                net._learn(_vary(rows[here], labels[here], rng), labels[here], steps)
-        secret, plain = net.scores(rows[held][labels[held] == 1]), net.scores(rows[held][labels[held] == 0])
-        found = float(np.quantile(secret, 1 - min_recall)) if len(secret) else 0.5
-        allowed = float(np.quantile(plain, 1 - max_false_rate)) + 1e-6 if len(plain) else 0.5
-        net.threshold = min(found, max(allowed, 0.5))
-        return net
-
-    def _learn(self, rows: np.ndarray, labels: np.ndarray, steps: dict[str, np.ndarray]) -> None:
+        for at in range(0, len(order), 128):
+            here = order[at:at + 128]
+            net._learn(_vary(rows[here], labels[here], rng), labels[here], steps, np.asarray(shares)[labels[here]])
+        return net, np.concatenate([steps[name].ravel() for name in _WEIGHTS])
+
+    def _learn(self, rows: np.ndarray, labels: np.ndarray, steps: dict[str, np.ndarray], shares: np.ndarray) -> None:
         patches, places, top = self._maxima(rows)
         guess = 1 / (1 + np.exp(-np.clip(top @ self.weights + self.offset, -30, 30)))
-        error = (guess - labels) / len(rows)
+        error = shares * (guess - labels) / len(rows)
         back = error[:, None] * self.weights * (top > 0)
         every = np.arange(len(rows))[:, None]
         used = patches[every, places]

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cargolens.llm.charnet import CharNet, windows
+from cargolens.llm.charnet import WIDTH, CharNet, windows
 from cargolens.llm.words import give_back_memory
 from cargolens.sources.locations import materialize
 
@@ -37,7 +37,9 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 _MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z][A-Z]")
 #: Ordinary tokens that might look like keys: numbers, addresses, versions, words of 16 or more characters or with a capital inside.
 _ORDINARY = re.compile(r"(?<!\S)(?:[^\s0-9]{0,40}[0-9]\S{3,}|\S{16,}|\S{0,14}[a-z][A-Z]\S*)")
-FIT_ROWS = 20_000
+#: Labelled tokens that train the network together before its weights are averaged with those of other parts.
+PART_ROWS = 20_000
+EPOCHS = 6
 BATCH_ROWS = 1_000
 MIN_RECALL = 0.98
 MAX_FALSE_RATE = 0.001
@@ -103,17 +105,15 @@ def find_spans(texts: list[str | None], net: CharNet | None) -> list[list[Span]]
     return [sorted(spans) for spans in known]
 
 
-def labelled_findings(docs: DataFrame, rows: int = FIT_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
-    """Windows around at most `rows` labelled tokens: secrets by rule, and ordinary words and numbers.
+def labelled_findings(docs: DataFrame) -> DataFrame:
+    """The window around every labelled token: secrets by rule (label 1), and ordinary words and numbers (label 0).
 
-    Last comes the share of the secrets that the network would be asked about.
-
-    Every document offers its secrets and its ordinary tokens; the lowest
-    hashes of all offers are taken, at most half of them secrets.
+    `asked` tells whether the network would be asked about the token, `place` is
+    a hash that puts the tokens in a random but repeatable order.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few_at_a_time(batches):
-            out = []
+            tokens, labels, places = [], [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 if not text:
                     continue
@@ -122,32 +122,72 @@ def labelled_findings(docs: DataFrame, rows: int = FIT_ROWS) -> tuple[np.ndarray
                 is_free = free_of(known)
                 plain = [m.span() for m in _ORDINARY.finditer(text) if is_free(*m.span())]
                 for label, spans in ((1, secrets), (0, plain)):
-                    for s, e in spans:
-                        around = text[max(0, s - 64):e + 64]
-                        key = hashlib.blake2b(f"{doc}:{s}:{label}".encode(), digest_size=7).digest()
-                        out.append((label, int.from_bytes(key, "big"), around, s - max(0, s - 64), e - max(0, s - 64)))
-            columns = list(zip(*out)) or [[]] * 5
+                    tokens += [(text, s, e) for s, e in spans]
+                    labels += [label] * len(spans)
+                    places += [int.from_bytes(hashlib.blake2b(f"{doc}:{s}:{label}".encode(), digest_size=7).digest(), "big") for s, _ in spans]
+            asked = [bool(_CANDIDATE.fullmatch(t, s, e)) and may_be_key(t[s:e]) for t, s, e in tokens]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.string(), pa.int32(), pa.int32()))],
-                ["label", "place", "around", "start", "end"])
-    offers = materialize(docs.select("doc_id", "text").mapInArrow(
-        run, "label int, place bigint, around string, start int, end int"))
-    taken = [r for label in (1, 0)
-             for r in offers.where(F.col("label") == label).orderBy("place", "around").limit(rows // 2).collect()]
-    asked = [bool(_CANDIDATE.fullmatch(t)) and may_be_key(t) for t in (r.around[r.start:r.end] for r in taken if r.label)]
-    return (windows([(r.around, r.start, r.end) for r in taken]), np.array([r.label for r in taken], np.int8),
-            sum(asked) / max(len(asked), 1))
+                [pa.array(labels, pa.int32()), pa.array(places, pa.int64()), pa.array(asked, pa.bool_()),
+                 pa.array([w.tobytes() for w in windows(tokens)], pa.binary())], ["label", "place", "asked", "window"])
+    return docs.select("doc_id", "text").mapInArrow(run, "label int, place bigint, asked boolean, window binary")
+
+
+def _windows_of(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("window").to_pylist()), np.uint8).reshape(-1, WIDTH)
+
+
+def _train(examples: DataFrame, parts: int, shares: tuple[float, float]) -> CharNet:
+    """Learn from all examples: in each pass every part of them trains the network on its own, then the results are averaged."""
+    net = CharNet.start()
+    slopes = np.full_like(net.values(), 1e-6)
+    for epoch in range(EPOCHS):
+        def run(key: tuple, table: pa.Table) -> pa.Table:
+            table, part = table.sort_by([("place", "ascending"), ("window", "ascending")]), key[0].as_py()
+            after, sums = net.pass_over(_windows_of(table), table.column("label").to_numpy(), slopes, shares, epoch * parts + part)
+            return pa.table({"part": pa.array([part], pa.int64()), "n": pa.array([table.num_rows], pa.int64()),
+                             "net": [after.values().tobytes()], "slopes": [sums.tobytes()]})
+        trained = examples.groupBy("part").applyInArrow(run, "part bigint, n bigint, net binary, slopes binary").orderBy("part")
+        total, seen = np.zeros((2, len(slopes))), 0
+        for row in trained.toLocalIterator():
+            total += row.n * np.stack([np.frombuffer(row.net), np.frombuffer(row.slopes)])
+            seen += row.n
+        values, slopes = total / seen
+        net = net.with_values(values)
+    return net
+
+
+def _threshold(held: DataFrame, net: CharNet, min_recall: float) -> float:
+    """The highest threshold that finds `min_recall` of the held-out secrets.
+
+    It rises above one half only while more than MAX_FALSE_RATE of the ordinary
+    tokens are accepted and recall holds. Scores count in steps of a millionth.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = np.floor(net.scores(_windows_of(batch)) * 1e6).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(steps)], ["label", "score"])
+    found, allowed = held.select("label", "window").mapInArrow(run, "label int, score bigint").agg(
+        F.percentile(F.when(F.col("label") == 1, F.col("score")), F.lit(1 - min_recall)),
+        F.percentile(F.when(F.col("label") == 0, F.col("score")), F.lit(1 - MAX_FALSE_RATE))).first()
+    found, allowed = (0.5 if q is None else q / 1e6 for q in (found, allowed))
+    return min(found, max(allowed + 2e-6, 0.5))
 
 
-def fit_secret_net(docs: DataFrame, rows: int = FIT_ROWS) -> CharNet | None:
-    """Train the network; None if the documents hold too few labelled findings of either kind.
+def fit_secret_net(docs: DataFrame) -> CharNet | None:
+    """Train the network on four fifths of all labelled tokens and set its threshold on the rest.
 
+    None if the documents hold too few labelled findings of either kind.
     MIN_RECALL holds for all secrets: what the choice of candidates loses, the network has to make up for.
     """
-    examples, labels, asked = labelled_findings(docs, rows)
-    if min((labels == 1).sum(), (labels == 0).sum()) < 20:
+    found = materialize(labelled_findings(docs))
+    secrets, plain, asked = found.agg(*[F.count_if(F.expr(c)) for c in ("label = 1", "label = 0", "label = 1 AND asked")]).first()
+    if min(secrets, plain) < 20:
         return None
-    return CharNet.fit(examples, labels, MIN_RECALL / max(asked, MIN_RECALL), MAX_FALSE_RATE)
+    parts = -(-(secrets + plain) // PART_ROWS)
+    net = _train(found.where("place % 5 != 0").withColumn("part", F.expr("place div 5") % parts), parts,
+                 tuple((secrets + plain) / (2 * n) for n in (plain, secrets)))
+    net.threshold = _threshold(found.where("place % 5 = 0"), net, MIN_RECALL / max(asked / secrets, MIN_RECALL))
+    return net
 
 
 def scan_documents(docs: DataFrame, net: CharNet | None) -> DataFrame:

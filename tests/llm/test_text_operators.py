@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import string
 import time
 import zlib
 from collections import Counter
@@ -380,3 +381,20 @@ def test_leaks_with_every_few_words_changed(spark, docs):
         rows.append((every, " ".join(f"new{k}" if k % every == every - 1 else w for k, w in enumerate(words))))
     found = decontamination.find_leaks(docs, spark.createDataFrame(rows, "item_id bigint, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(14, 4), (15, 5), (16, 6)}
+
+
+def test_network_learns_from_every_labelled_token(spark, monkeypatch):
+    # Made-up keys; 3000 of them and as many numbers, in parts of 1000.
+    rng = random.Random(5)
+    texts = [f"password={''.join(rng.choices(string.ascii_letters + string.digits, k=20))} on day {rng.randrange(10**5, 10**6)}" for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert secret_scan.labelled_findings(docs).groupBy("label").count().orderBy("label").collect() == [(0, 3000), (1, 3000)]
+    monkeypatch.setattr(secret_scan, "PART_ROWS", 1000)
+    learned = []
+    train = secret_scan._train
+    monkeypatch.setattr(secret_scan, "_train", lambda examples, *rest: learned.append(examples.count()) or train(examples, *rest))
+    net = secret_scan.fit_secret_net(docs)
+    held = secret_scan.labelled_findings(docs).where("place % 5 = 0").toArrow()
+    assert learned == [6000 - held.num_rows]
+    right = net.accepts(secret_scan._windows_of(held)) == (held.column("label").to_numpy() == 1)
+    assert right.mean() > 0.97
