@@ -82,3 +82,9 @@ def test_round_ratio_is_half_away_from_zero(spark):
     got = [r[0] for r in df.select(round_ratio(F.col("n"), F.col("d"))).collect()]
     assert [str(v) for v in got] == [want for _, _, want in cases]
     assert df.select(round_ratio(F.col("n"), F.lit(0))).collect()[0][0] is None
+
+
+def test_positions_leave_numbered_rows_in_place(rows):
+    """Once the rows are sorted, only the few shifts between ranges move."""
+    got = order_positions(rows, ["g"], "d", "o", "pos")
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
