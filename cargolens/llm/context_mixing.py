@@ -38,6 +38,8 @@ _END = np.uint64(0x5E7D)
 _SIGHT = np.minimum(np.ceil(np.log2(np.arange(1 << 6) + 1.0)) // 2, 3).astype(np.uint8)
 GATES = 16
 _BINS = 32
+#: Bits whose log odds are summed up at a time, few enough for the processor's cache.
+_NEAR_BITS = 1 << 15
 
 
 def held_out(doc_ids: list[int | None]) -> np.ndarray:
@@ -156,15 +158,18 @@ class Mixer:
 
     def slopes(self, odds: np.ndarray, gate: np.ndarray, bit: np.ndarray) -> np.ndarray:
         """For each gate, the slope and the curvature of the bits' log likelihood by its weights; they add up over documents."""
-        guess = self.mixed(odds, gate)
-        guess = 1 / (1 + np.exp(-guess, out=guess))
-        order = np.argsort(gate.astype(np.uint8), kind="stable")
-        ends = np.cumsum(np.bincount(gate, minlength=GATES))
-        odds, guess, bit = odds[:, order], guess[order], bit[order]
-        error, spread, sums = bit - guess, odds * (guess * (1 - guess)), np.zeros((CONTEXTS + CONTEXTS ** 2, GATES))
-        for g, (lo, hi) in enumerate(zip(np.append(0, ends), ends)):
-            sums[:CONTEXTS, g] = np.einsum("kn,n->k", odds[:, lo:hi], error[lo:hi], dtype=np.float64)
-            sums[CONTEXTS:, g] = np.einsum("in,kn->ik", spread[:, lo:hi], odds[:, lo:hi], dtype=np.float64).ravel()
+        sums = np.zeros((CONTEXTS + CONTEXTS ** 2, GATES))
+        for at in range(0, len(bit), _NEAR_BITS):
+            some, gates = odds[:, at:at + _NEAR_BITS], gate[at:at + _NEAR_BITS]
+            guess = self.mixed(some, gates)
+            guess = 1 / (1 + np.exp(-guess, out=guess))
+            order = np.argsort(gates.astype(np.uint8), kind="stable")
+            ends = np.cumsum(np.bincount(gates, minlength=GATES))
+            some, guess = some[:, order], guess[order]
+            # The error's products are the slope, the spread's the curvature.
+            factors = np.concatenate([(bit[at:at + _NEAR_BITS][order] - guess)[None], some * (guess * (1 - guess))])
+            for g, (lo, hi) in enumerate(zip(np.append(0, ends), ends)):
+                sums[:, g] += (factors[:, lo:hi].astype(np.float64) @ some[:, lo:hi].T.astype(np.float64)).ravel()
         return sums
 
     def adapt(self, sums: np.ndarray) -> None:
@@ -243,7 +248,7 @@ def _sum_over_bits(docs: DataFrame, shared: Broadcast, measure: Callable[..., np
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (codes, others), total = shared.value, np.zeros(like)
         for batch in batches:
-            for texts in text_slices(_training(batch).column("text"), 1 << 20):
+            for texts in text_slices(_training(batch).column("text"), 1 << 17):
                 bit, slots, _, _ = code_bits(codes, *token_hashes(texts))
                 if len(bit):
                     total += measure(*Mixer.inputs([others[k][slots[k] * 2 + bit] for k in range(CONTEXTS)]), bit)
