@@ -1,19 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["shipment_staging", "customer_master", "product_master", "carrier_master", "customer_moves"]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
+from given_tables import data_root
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,13 +31,6 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="cargolens-scratch-")
 
 
-def duck_for(data_dir: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con
-
-
 @pytest.fixture(scope="session")
 def sf_small() -> str:
     return os.path.join(data_root(), "sf0.001")

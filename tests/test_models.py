@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolens.plans import facts, models
-from conftest import data_root
+from given_tables import data_root
 
 
 def _auc(y, score):

@@ -17,7 +17,7 @@ from cargolens.operators.service import cut_series, late_drivers, late_streaks,
 from cargolens.operators.spelling import apply_repairs, spelling_repairs
 from cargolens.plans import purchases, service
 from cargolens.sources.locations import materialize
-from conftest import duck_for
+from given_tables import duck_for
 
 
 def day(text: str) -> datetime.date:
