@@ -26,12 +26,13 @@ FACT_COLUMNS = schema.column_names(schema.FACT)
 FIRST_SEEN_COLUMNS = schema.column_names(schema.FACT_FIRST_SEEN)
 
 
-def kept_rows_earliest(staging: DataFrame) -> DataFrame:
+def kept_rows_earliest(staging: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Valid staging rows, one per order: the earliest order date, then the lowest ingest_seq.
 
     Keeps `ingest_seq` so callers can tell which staging row was kept.
+    whole_rows: for callers that use most columns.
     """
-    return dedup_earliest(filter_valid(normalize_dates(staging)))
+    return dedup_earliest(filter_valid(normalize_dates(staging)), whole_rows=whole_rows)
 
 
 def derive_order_columns(kept: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def fact_from_kept(kept: DataFrame) -> DataFrame:
 
 def build_fact_earliest(staging: DataFrame) -> DataFrame:
     """The 18-column order fact of the earliest route."""
-    return fact_from_kept(kept_rows_earliest(staging))
+    return fact_from_kept(kept_rows_earliest(staging, whole_rows=True))
 
 
 BASE_FACT_COLUMNS = [c for c in FACT_COLUMNS if c not in ("customer_order_seq", "moving_avg_days")]
@@ -75,12 +76,12 @@ def build_base_fact(staging: DataFrame) -> DataFrame:
     return derive_order_columns(default_status(kept_rows_earliest(staging))).select(*BASE_FACT_COLUMNS)
 
 
-def kept_rows_first_seen(staging: DataFrame) -> DataFrame:
+def kept_rows_first_seen(staging: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Each order's first staging row, kept only if it is valid; dates typed."""
     # Typed dates take less room than text while orders are brought together.
-    return filter_valid(dedup_first_seen(normalize_dates(staging)))
+    return filter_valid(dedup_first_seen(normalize_dates(staging), whole_rows=whole_rows))
 
 
 def build_fact_first_seen(staging: DataFrame) -> DataFrame:
     """The 16-column order fact of the first-seen route; status stays as given."""
-    return derive_order_columns(kept_rows_first_seen(staging)).select(*FIRST_SEEN_COLUMNS)
+    return derive_order_columns(kept_rows_first_seen(staging, whole_rows=True)).select(*FIRST_SEEN_COLUMNS)

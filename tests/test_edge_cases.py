@@ -8,6 +8,7 @@ import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cargolens import schema
 from cargolens.operators.evaluate import evaluate
@@ -135,3 +136,16 @@ def test_versions_of_an_order_are_counted_from_hashes_that_tell_nulls_apart(spar
     assert [tuple(r) for r in found.collect()] == [("A", 3, 2, 1, 2)]
     held = found._jdf.queryExecution().optimizedPlan().toString()
     assert "struct(" not in held
+
+
+@pytest.mark.parametrize("frequent", [0.001, 0.3])
+def test_whole_rows_are_kept_once_per_order_whatever_its_share(spark, monkeypatch, frequent):
+    """Made-up rows: half have no order id, a quarter share one, the rest come twice."""
+    from cargolens.operators import dedup
+    monkeypatch.setattr(dedup, "FREQUENT", frequent)
+    order = F.when(F.col("id") % 2 == 0, None).when(F.col("id") % 4 == 1, "often").otherwise(F.concat(F.lit("o"), F.col("id") % 500))
+    rows = spark.range(1000, numPartitions=4).select(order.alias("order_id"), (2000 - F.col("id")).alias("ingest_seq"),
+                                                     F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 7).cast("int")).alias("order_date"))
+    for keep in (dedup.dedup_first_seen, dedup.dedup_earliest):
+        kept = sorted(map(tuple, keep(rows, whole_rows=True, partitions=3).collect()), key=str)
+        assert kept == sorted(map(tuple, keep(rows).collect()), key=str) and len(kept) == 127

@@ -43,3 +43,11 @@ def test_hot_customers_are_split_in_row_level_joins(spark, sf_small):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_whole_rows_are_sorted_only_after_the_shuffle(spark, sf_small):
+    """A sort of whole rows as large as an input partition would spill; only those of frequent orders are trimmed first."""
+    plan = _plan(facts.fact_first_seen(spark, sf_small)).splitlines()
+    dealt = next(i for i, line in enumerate(plan) if "REPARTITION_BY_COL" in line)
+    scan = next(i for i in range(dealt, len(plan)) if "FileScan" in plan[i])
+    assert not [line for line in plan[dealt:scan] if "Sort" in line or "Window" in line]
