@@ -32,6 +32,8 @@ from cargolens.sources.locations import checkpoint_path, materialize, output_pat
 from cargolens.streaming.sources import staging_stream
 
 STAGING_COLUMNS = schema.column_names(schema.STAGING)
+# Staging rows with typed dates, which take less room than text.
+_KEPT = T.StructType([T.StructField(f.name, schema.FACT[f.name].dataType if f.name.endswith("_date") else f.dataType) for f in schema.STAGING])
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -69,13 +71,14 @@ _PLACE = [T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.
 class KeptRows:
     """A table that keeps one row per order, written as a log of ever better rows.
 
-    least: keeps the best row per order id. rank: the columns that say which row
-    is better, the lowest first. NULL order ids form one order.
+    least: keeps the best row per order id; takes whole_rows and partitions. rank:
+    the columns that say which row is better, the lowest first. NULL order ids
+    form one order.
     """
 
     path: str
     columns: T.StructType
-    least: Callable[[DataFrame], DataFrame]
+    least: Callable[..., DataFrame]
     rank: tuple[str, ...]
 
     def _log(self, spark: SparkSession) -> DataFrame:
@@ -84,13 +87,18 @@ class KeptRows:
         return spark.read.schema(T.StructType(self.columns.fields + _PLACE)).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.least(self._log(spark).select(*self.columns.names))
+        return self.least(self._log(spark).select(*self.columns.names), whole_rows=True)
 
     def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch's better rows; returns them with sign 1, and the rows they replace with sign -1."""
         spark, names = rows.sparkSession, self.columns.names
-        bucket = F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int")
-        firsts = materialize(self.least(rows).select(*names, bucket.alias("bucket")))
+        # Spark deals rows to partitions by this hash too: with a multiple of BUCKETS, each task writes to one folder.
+        bucket = F.pmod(F.hash("order_id"), F.lit(BUCKETS)).cast("int")
+        if self._log(spark).where(F.col("batch_id") < batch_id).isEmpty():
+            partitions = BUCKETS * -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // BUCKETS)
+            _append(self.least(rows, whole_rows=True, partitions=partitions).select(*names, bucket.alias("bucket")), self.path, batch_id, "bucket")
+            return self._log(spark).where(F.col("batch_id") == batch_id).select(*names, F.lit(1).alias("sign"))
+        firsts = materialize(self.least(rows, whole_rows=True).select(*names, bucket.alias("bucket")))
         touched = [r.bucket for r in firsts.select("bucket").distinct().collect()]
         earlier = self._log(spark).where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
         same = F.col("n.order_id").eqNullSafe(F.col("o.order_id"))
@@ -112,10 +120,10 @@ def first_seen_stream(spark: SparkSession, data_dir: str, store: str, checkpoint
     replaces the row kept so far. Invalid rows are kept too, as an order whose
     first row is invalid stays lost.
     """
-    seen = KeptRows(f"{store}/seen", schema.STAGING, dedup_first_seen, ("ingest_seq",))
+    seen = KeptRows(f"{store}/seen", _KEPT, dedup_first_seen, ("ingest_seq",))
     stream = staging_stream(spark, data_dir, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: seen.merge(batch, batch_id)), checkpoint)
-    return derive_order_columns(filter_valid(normalize_dates(seen.read(spark)))).select(*FIRST_SEEN_COLUMNS)
+    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: seen.merge(normalize_dates(batch), batch_id)), checkpoint)
+    return derive_order_columns(filter_valid(seen.read(spark))).select(*FIRST_SEEN_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -138,19 +146,16 @@ class Summary:
         return self.finish(log.groupBy(*self.by).agg(*[F.sum(n).alias(n) for n in ("order_rows", *self.values)]).where("order_rows > 0"))
 
 
-_KEPT = T.StructType([T.StructField(f.name, schema.FACT[f.name].dataType if f.name.endswith("_date") else f.dataType) for f in schema.STAGING])
-
-
 def merge_fact_stream(spark: SparkSession, data_dir: str, root: str, checkpoint: str,
                       summaries: dict[str, Summary] | None = None,
-                      max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+                      max_files_per_trigger: int | None = None, read_fact: bool = True) -> dict[str, DataFrame]:
     """Keep the earliest-route fact, and summaries of it, current while staging streams in.
 
     A valid row replaces an order's kept row if it has an earlier order date, or
     the same and a lower ingest_seq. Returns the fact, whose order sequences and
     moving averages are worked out when it is read, and each summary by its
     name, under which it is also published as a global temporary view after
-    every batch.
+    every batch. With read_fact false, the fact is kept current but not read.
     """
     kept, summaries = KeptRows(f"{root}/kept", _KEPT, dedup_earliest, ("order_date", "ingest_seq")), summaries or {}
 
@@ -167,7 +172,8 @@ def merge_fact_stream(spark: SparkSession, data_dir: str, root: str, checkpoint:
     stream = staging_stream(spark, data_dir, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
     # A restart without new rows runs no batch, and the views of the last session are gone.
-    return {"fact": fact_from_kept(kept.read(spark)), **{name: current(spark, name) for name in summaries}}
+    fact = {"fact": fact_from_kept(kept.read(spark))} if read_fact else {}
+    return fact | {name: current(spark, name) for name in summaries}
 
 
 def export_day_counts(spark: SparkSession, data_dir: str, store: str, checkpoint: str,

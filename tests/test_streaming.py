@@ -166,3 +166,16 @@ def test_carrier_view_is_published_after_a_restart(spark, sf_small):
     spark.catalog.dropGlobalTempView("streaming_carrier_kpis")
     streams.streaming_carrier_kpis(spark, sf_small)
     assert spark.table("global_temp.streaming_carrier_kpis").count() == before > 0
+
+
+def test_first_batch_is_written_once_one_file_per_task(spark, sf_small, scratch_dir):
+    """The first batch has nothing to be compared with: no copy of its rows is written beside the log."""
+    from cargolens.sources.locations import checkpoint_root
+    tables = f"{checkpoint_root(spark)}/cargolens/tables"
+    before = set(os.listdir(tables)) if os.path.isdir(tables) else set()
+    out = os.path.join(scratch_dir, "first_batch")
+    months = jobs.merge_fact_stream(spark, sf_small, f"{out}/merge", f"{out}/ck", {"months_once": streams.MONTHLY_SUMMARY}, read_fact=False)
+    assert set(months) == {"months_once"}
+    assert (set(os.listdir(tables)) if os.path.isdir(tables) else set()) == before
+    files = [f for _, _, names in os.walk(f"{out}/merge/kept") for f in names if f.endswith(".parquet")]
+    assert 0 < len(files) <= 2 * jobs.BUCKETS
