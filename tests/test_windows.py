@@ -12,7 +12,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.numeric import round_ratio
-from cargolens.operators.sequence import order_positions, running_count, trailing_days_mean, trailing_rows_mean
+from cargolens.operators.sequence import (order_positions, running_count, trailing_days_mean, trailing_orders_mean,
+                                          trailing_rows_mean)
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +58,28 @@ def test_trailing_rows_mean_equals_plain_frame(rows, block_rows):
         sorted(map(tuple, want.select(*key).collect()), key=str)
 
 
+@pytest.mark.parametrize("ranges", [3, 200])
+def test_trailing_orders_mean_equals_plain_frame(spark, rows, ranges):
+    """Also with ranges shorter than the frame, so that a frame lies in several of them."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = trailing_orders_mean(rows, ["g"], "v", "m", 30, "d", "o").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    frame = Window.partitionBy("g").orderBy(*_plain_order()).rowsBetween(-29, 0)
+    want = rows.withColumn("m", round_ratio(F.sum("v").over(frame), F.count("v").over(frame))).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
+def test_trailing_orders_mean_shuffles_rows_once(rows):
+    """Once the rows are sorted and stored, only the rows at the edges of ranges move."""
+    plan = trailing_orders_mean(rows, ["g"], "v", "m", 30, "d", "o")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Generate" not in plan
+
+
 @pytest.mark.parametrize("block_rows", [7, 1000])
 def test_running_count_equals_plain_frame(rows, block_rows):
     with_pos = order_positions(rows, ["g"], "d", "o", "pos").withColumn("big", F.col("v") > 5)
