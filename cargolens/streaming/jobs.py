@@ -32,8 +32,9 @@ from cargolens.sources.locations import checkpoint_path, materialize, output_pat
 from cargolens.streaming.sources import staging_stream
 
 STAGING_COLUMNS = schema.column_names(schema.STAGING)
-# Staging rows with typed dates, which take less room than text.
-_KEPT = T.StructType([T.StructField(f.name, schema.FACT[f.name].dataType if f.name.endswith("_date") else f.dataType) for f in schema.STAGING])
+# What facts need of a staging row, with typed dates, which take less room than text.
+_KEPT = T.StructType([T.StructField(f.name, schema.FACT[f.name].dataType if f.name.endswith("_date") else f.dataType)
+                      for f in schema.STAGING if f.name != "exported_at"])
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -59,7 +60,7 @@ def _append(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
     # Dynamic overwrite replaces only this batch's partitions, so a batch
     # replayed after a failure rewrites its own rows and nothing else.
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions, "batch_id").parquet(path))
+     .partitionBy(*partitions, "batch_id").parquet(path, compression="zstd"))
 
 
 # Rows of kept orders lie in so many folders by their order id; a batch reads those of its own orders.
@@ -87,7 +88,10 @@ class KeptRows:
         return spark.read.schema(T.StructType(self.columns.fields + _PLACE)).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.least(self._log(spark).select(*self.columns.names), whole_rows=True)
+        log = self._log(spark)
+        rows, (first, last) = log.select(*self.columns.names), log.agg(F.min("batch_id"), F.max("batch_id")).first()
+        # A batch holds an order once at most.
+        return rows if first == last else self.least(rows, whole_rows=True)
 
     def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch's better rows; returns them with sign 1, and the rows they replace with sign -1."""

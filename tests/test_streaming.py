@@ -10,6 +10,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from cargolens.operators.dedup import dedup_earliest
 from cargolens.operators.fact import build_fact_earliest, build_fact_first_seen
 from cargolens.operators.kpis import carrier_kpis, monthly_summary
 from cargolens.plans import streams
@@ -179,3 +180,12 @@ def test_first_batch_is_written_once_one_file_per_task(spark, sf_small, scratch_
     assert (set(os.listdir(tables)) if os.path.isdir(tables) else set()) == before
     files = [f for _, _, names in os.walk(f"{out}/merge/kept") for f in names if f.endswith(".parquet")]
     assert 0 < len(files) <= 2 * jobs.BUCKETS
+
+
+def test_fact_of_one_batch_is_read_as_it_was_written(spark, sf_small, scratch_dir):
+    """A batch holds an order once at most, so its rows are not brought together by order again."""
+    out = os.path.join(scratch_dir, "one_batch")
+    jobs.merge_fact_stream(spark, sf_small, f"{out}/merge", f"{out}/ck", read_fact=False)
+    kept = jobs.KeptRows(f"{out}/merge/kept", jobs._KEPT, dedup_earliest, ("order_date", "ingest_seq")).read(spark)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == kept.select("order_id").distinct().count() == build_fact_earliest(read_staging(spark, sf_small)).count()
