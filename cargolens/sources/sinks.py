@@ -20,6 +20,14 @@ def versions_of(path: str) -> str:
     return f"{parent}/_versions/{name}"
 
 
+def _move_into_place(spark: SparkSession, new: str, path: str, stamp: int) -> None:
+    jvm = spark.sparkContext._jvm
+    folder, old, moved = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{versions_of(path)}/_replaced-{stamp}", new))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(folder) and not fs.rename(folder, old) or not fs.rename(moved, folder):
+        raise OSError(f"could not replace {path}")
+
+
 def replace_table(df: DataFrame, path: str, write: Callable[[DataFrame, str], None],
                   read: Callable[[str], DataFrame]) -> str:
     """Write `df` as a new version and make `path` a copy of it; returns the version's folder.
@@ -30,18 +38,25 @@ def replace_table(df: DataFrame, path: str, write: Callable[[DataFrame, str], No
     version, copy = f"{versions_of(path)}/v={stamp}", f"{versions_of(path)}/_copy-{stamp}"
     write(df, version)
     write(read(version), copy)
-    jvm = df.sparkSession.sparkContext._jvm
-    folder, old, new = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{versions_of(path)}/_replaced-{stamp}", copy))
-    fs = folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(folder) and not fs.rename(folder, old) or not fs.rename(new, folder):
-        raise OSError(f"could not replace {path}")
+    _move_into_place(df.sparkSession, copy, path, stamp)
     return version
 
 
+def _write_parquet(df: DataFrame, folder: str) -> None:
+    df.write.mode("error").parquet(folder, compression="zstd")
+
+
 def write_table(df: DataFrame, path: str) -> str:
     """Replace the Parquet table at `path` by `df`; returns the folder of the written version."""
-    return replace_table(df, path, lambda rows, folder: rows.write.mode("error").parquet(folder, compression="zstd"),
-                         df.sparkSession.read.schema(df.schema).parquet)
+    return replace_table(df, path, _write_parquet, df.sparkSession.read.schema(df.schema).parquet)
+
+
+def write_table_once(df: DataFrame, path: str) -> None:
+    """Replace the Parquet table at `path` by `df` without a version: for tables that are only read by their path."""
+    stamp = time.time_ns()
+    new = f"{versions_of(path)}/_new-{stamp}"
+    _write_parquet(df, new)
+    _move_into_place(df.sparkSession, new, path, stamp)
 
 
 def latest_version(spark: SparkSession, versions: str) -> int | None:

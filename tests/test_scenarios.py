@@ -1,6 +1,7 @@
 """Hand-worked values for backlogs, reallocations, moved customers, calendars and compliance slices."""
 
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from cargolens.operators.timeintel import same_day_last_year
 from cargolens.plans import views
 from cargolens.sources.locations import output_path
 from cargolens.sources.original_csv import read_original, write_original
-from cargolens.sources.sinks import read_csv, write_csv, write_table
+from cargolens.sources.sinks import latest_version, read_csv, versions_of, write_csv, write_table, write_table_once
 from compare import diff, spark_rows
 
 DAY = datetime.date
@@ -122,6 +123,16 @@ def test_a_table_folder_holds_the_newest_rows_only(spark, scratch_dir):
     assert spark.read.csv(f"{scratch_dir}/replaced_csv", header=True).count() == 2
 
 
+def test_published_tables_are_written_once(spark, sf_small):
+    """The views read the tables by their path, so there is no second copy of the fact beside it."""
+    views.kpi_views_publish(spark, sf_small)
+    folder = output_path(spark, sf_small, "kpi_carriers")
+    write_table_once(spark.range(2), f"{folder}_once")
+    write_table_once(spark.range(3), f"{folder}_once")
+    assert spark.read.parquet(f"{folder}_once").count() == 3
+    assert latest_version(spark, versions_of(f"{folder}_once")) is None and latest_version(spark, versions_of(folder)) is None
+
+
 def test_original_files_keep_awkward_values(spark, scratch_dir):
     """Made-up customers with every value that a separated file could spoil, and columns in another order."""
     texts = ["a, b", 'say "x"', '"', "a\nb", "a\r\nb", "a\rb", " pad ", "ñandú", "\\", "\\N", "#", None, "'"]
