@@ -133,6 +133,14 @@ def test_published_tables_are_written_once(spark, sf_small):
     assert latest_version(spark, versions_of(f"{folder}_once")) is None and latest_version(spark, versions_of(folder)) is None
 
 
+def test_only_the_version_of_exported_text_is_compressed(spark, scratch_dir):
+    path = f"{scratch_dir}/exported"
+    version = write_csv(spark.range(1000), path)
+    stored, kept = ([f for f in os.listdir(folder) if f.startswith("part-")] for folder in (path, version))
+    assert stored and all(f.endswith(".csv") for f in stored) and kept and all(f.endswith(".csv.gz") for f in kept)
+    assert read_csv(spark, version, spark.range(1).schema).count() == 1000
+
+
 def test_original_files_keep_awkward_values(spark, scratch_dir):
     """Made-up customers with every value that a separated file could spoil, and columns in another order."""
     texts = ["a, b", 'say "x"', '"', "a\nb", "a\r\nb", "a\rb", " pad ", "ñandú", "\\", "\\N", "#", None, "'"]
