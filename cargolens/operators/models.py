@@ -76,6 +76,16 @@ def _split(star: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, DataFrame
     return train, score
 
 
+# Training rows of one task: solvers keep them in memory, where they take far more room than in their files.
+TASK_ROWS = 1_000_000
+
+
+def _spread(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The training rows in tasks of about `task_rows` at most, however many of them a stored file holds."""
+    tasks = -(-rows.count() // task_rows)
+    return rows.repartition(tasks, "order_id") if tasks > rows.rdd.getNumPartitions() else rows
+
+
 def late_risk_scores(star: DataFrame, cutoff: datetime.date = CUTOFF) -> DataFrame:
     """Probability of arriving late for each order on or after `cutoff`.
 
@@ -99,7 +109,7 @@ def delivery_days_forecast(star: DataFrame, cutoff: datetime.date = CUTOFF) -> D
     labelled = train.filter(F.col("actual_days").isNotNull()).withColumn(
         "label", F.col("actual_days").cast("double"))
     model = Pipeline(stages=[*_feature_stages(),
-                             LinearRegression(maxIter=100, regParam=0.001, loss="huber")]).fit(labelled)
+                             LinearRegression(maxIter=100, regParam=0.001, loss="huber")]).fit(_spread(labelled))
     scored = model.transform(score)
     return scored.select("order_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"))
 

@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cargolens.operators import models as operators
 from cargolens.plans import facts, models
 from given_tables import data_root
 
@@ -59,3 +60,11 @@ def test_day_forecast_beats_lane_mean(spark, split):
     scored = known_test.merge(preds, on="order_id")
     model_mae = (scored["predicted_days"] - scored["actual_days"]).abs().mean()
     assert model_mae <= (baseline - known_test["actual_days"]).abs().mean() + 0.05
+
+
+def test_training_rows_are_spread_over_tasks(spark):
+    """However many rows one stored file holds, a task keeps a bounded number of them in memory."""
+    rows = spark.range(10_000, numPartitions=1).selectExpr("cast(id AS string) AS order_id")
+    sizes = rows.transform(operators._spread, 1000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) < 2000
+    assert operators._spread(rows, 10_000) is rows
