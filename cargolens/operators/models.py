@@ -98,7 +98,7 @@ def late_risk_scores(star: DataFrame, cutoff: datetime.date = CUTOFF) -> DataFra
         "label", (F.col("compliance") == F.lit(labels.LATE)).cast("double"))
     model = Pipeline(stages=[*_feature_stages(),
                              LogisticRegression(maxIter=100, regParam=0.001,
-                                                elasticNetParam=0.0)]).fit(labelled)
+                                                elasticNetParam=0.0)]).fit(_spread(labelled))
     scored = model.transform(score)
     return scored.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
 
